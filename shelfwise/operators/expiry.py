@@ -190,3 +190,27 @@ def expiry_risk_matrix(inv: DataFrame, as_of=None, edges=(30, 60, 90, 180)) -> D
         "warehouse_location", *[F.coalesce(F.col(f"`{b}`"), F.lit(0)).cast("long").alias(b) for b in RISK_BUCKETS]
     )
     return filled.orderBy(F.asc_nulls_last("warehouse_location"))
+
+
+EXPIRY_RISK_MATRIX_SQL = """
+WITH b AS (
+    SELECT warehouse_location,
+           CASE WHEN expiry_date < DATE '2026-03-16' THEN '0_expired'
+                WHEN expiry_date <= DATE '2026-04-14' THEN '1_<=30d'
+                WHEN expiry_date <= DATE '2026-05-14' THEN '2_31-60d'
+                WHEN expiry_date <= DATE '2026-06-13' THEN '3_61-90d'
+                WHEN expiry_date <= DATE '2026-09-11' THEN '4_91-180d'
+                ELSE '5_>180d' END AS bucket
+    FROM inventory
+)
+SELECT warehouse_location,
+       count(*) FILTER (WHERE bucket = '0_expired') AS "0_expired",
+       count(*) FILTER (WHERE bucket = '1_<=30d') AS "1_<=30d",
+       count(*) FILTER (WHERE bucket = '2_31-60d') AS "2_31-60d",
+       count(*) FILTER (WHERE bucket = '3_61-90d') AS "3_61-90d",
+       count(*) FILTER (WHERE bucket = '4_91-180d') AS "4_91-180d",
+       count(*) FILTER (WHERE bucket = '5_>180d') AS "5_>180d"
+FROM b
+GROUP BY warehouse_location
+ORDER BY warehouse_location NULLS LAST
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import dec_lit, price_dec, rule_list
+from shelfwise.session import ensure_checkpoint_root
 
 # Text that is an integer key: ASCII digits only, no sign or spaces.
 ID_PATTERN = r"^[0-9]+$"
@@ -193,6 +194,7 @@ def assign_ids(df: DataFrame, order_cols, name: str = "new_id", start: int = 1,
     Needs the session's checkpoint folder (``spark.checkpoint.dir``).
     """
     spark = df.sparkSession
+    ensure_checkpoint_root(spark)
     order_cols = list(order_cols)
     n_parts = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
     salted = df.withColumn("_salt", F.rand(17))

@@ -8,6 +8,7 @@ them again.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,13 +46,22 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return None
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder for one run of a job, inside the shared checkpoint folder.
+def ensure_checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder; a new temporary one only for a local session without one.
 
-    Raises when the session names no checkpoint folder: set ``spark.checkpoint.dir``
-    (a shared file system path on a cluster) or pass explicit output paths.
+    On a cluster the folder must be shared by all nodes, so a session that is
+    not local and names none is an error: set ``spark.checkpoint.dir``.
     """
     root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass an explicit output path instead")
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-checkpoints-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A new, unique folder for one run of a job, inside the session's checkpoint folder."""
+    root = ensure_checkpoint_root(spark)
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -90,12 +90,28 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
+# Marks a quoted empty field while reading, so empty text and NULL stay apart.
+_EMPTY_MARK = "\u001e"
+
+
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export written by :func:`export_csv` back with the report's schema."""
-    return (
+    """Read an export written by :func:`export_csv` back with the report's schema.
+
+    An empty unquoted field is NULL and a quoted empty field (``""``) is empty
+    text, as written.
+    """
+    raw = (
         spark.read.options(**_CSV_OPTIONS)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
+        .option("emptyValue", _EMPTY_MARK)
         .schema(schema)
         .csv(path)
     )
+    cols = []
+    for field in schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.StringType):
+            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
+        cols.append(c.alias(field.name))
+    return raw.select(*cols)
