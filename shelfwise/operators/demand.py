@@ -92,7 +92,8 @@ def _fast_movers(sales: DataFrame, med: DataFrame, as_of, days: int) -> DataFram
     return per_sku.join(med.select("medicine_id", "name", "manufacturer_name"), "medicine_id")
 
 
-_FAST_ORDER = [F.desc("total_sold"), F.asc("medicine_id")]
+def _fast_order() -> list[Column]:
+    return [F.desc("total_sold"), F.asc("medicine_id")]
 
 
 def top_fast_movers(sales: DataFrame, med: DataFrame, as_of=None, days: int = 90, limit: int | None = 20) -> DataFrame:
@@ -100,7 +101,7 @@ def top_fast_movers(sales: DataFrame, med: DataFrame, as_of=None, days: int = 90
 
     Grouped by medicine_id, never by name; post-dated rows count.
     """
-    cut = top_k(_fast_movers(sales, med, as_of, days), _FAST_ORDER, limit)
+    cut = top_k(_fast_movers(sales, med, as_of, days), _fast_order(), limit)
     return cut.select("medicine_id", "name", "manufacturer_name", "total_sold", "n_transactions")
 
 
@@ -117,7 +118,7 @@ LIMIT 20
 
 def fast_movers_chart_data(sales: DataFrame, med: DataFrame, as_of=None, days: int = 90, limit: int | None = 10) -> DataFrame:
     """The first ``limit`` fast movers as (name, total_sold); equal names stay separate rows."""
-    cut = top_k(_fast_movers(sales, med, as_of, days), _FAST_ORDER, limit)
+    cut = top_k(_fast_movers(sales, med, as_of, days), _fast_order(), limit)
     return cut.select("name", "total_sold")
 
 
@@ -138,9 +139,8 @@ def _with_rolling_mean(daily: DataFrame, window: int) -> DataFrame:
     most one row per calendar day of the SKU's history.
     """
     w = Window.partitionBy("medicine_id").orderBy("sale_date").rowsBetween(-(int(window) - 1), 0)
-    return daily.withColumn(
-        "rolling_7d_avg", round_ratio(F.sum("day_qty").over(w), F.count(F.lit(1)).over(w), 2)
-    )
+    framed = daily.withColumn("_s", F.sum("day_qty").over(w)).withColumn("_c", F.count(F.lit(1)).over(w))
+    return framed.withColumn("rolling_7d_avg", round_ratio("_s", "_c", 2)).drop("_s", "_c")
 
 
 def _daily_qty(sales: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Procurement: reorder quantities and supplier offer rankings.
 
 Offer ranks are "1 + number of the SKU's offers with a strictly better value".
-They are computed on offers pre-aggregated to distinct (SKU, value) pairs, so
-a SKU with a very large number of offers still only sorts its distinct
-values in one task; the ranks then join back to the offers on (SKU, value).
+They are computed on a tally of offers pre-aggregated to distinct (SKU, cost,
+lead time) triples, so a SKU with a very large number of offers still only
+sorts its distinct values in one task; both ranks come from windows over the
+tally (which share one shuffle by SKU) and join back to the offers once.
 """
 
 from __future__ import annotations
@@ -15,26 +16,29 @@ from shelfwise.functions import round_ratio, top_k
 from shelfwise.operators.demand import sku_sales_totals, top_sellers
 
 
-def rank_by_value(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
-    """Add ``out`` = 1 + number of rows with the same ``key`` and a smaller ``value``.
+def rank_by_values(df: DataFrame, key: str, ranks: dict[str, str]) -> DataFrame:
+    """Add one rank column per ``{value column: rank column}``: 1 + rows of the same ``key`` with a smaller value.
 
     Equal values share a rank and the next rank skips (14, 15, 14 give 1, 3, 1),
-    as SQL ``RANK()`` does.
+    as SQL ``RANK()`` with ascending order does (NULL values first).
     """
-    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.select(
-        F.col(key).alias("_k"),
-        F.col(value).alias("_v"),
-        (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("long").alias(out),
+    values = list(ranks)
+    tally = df.groupBy(key, *values).agg(F.count(F.lit(1)).alias("_n"))
+    for value, out in ranks.items():
+        upto = Window.partitionBy(key).orderBy(value).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        same = Window.partitionBy(key, value)
+        tally = tally.withColumn(out, (F.sum("_n").over(upto) - F.sum("_n").over(same) + 1).cast("long"))
+    renamed = tally.select(
+        F.col(key).alias("_k"), *[F.col(v).alias(f"_v{i}") for i, v in enumerate(values)], *ranks.values()
     )
-    cond = F.col(key).eqNullSafe(F.col("_k")) & F.col(value).eqNullSafe(F.col("_v"))
-    return df.join(ranks, cond).drop("_k", "_v")
+    cond = F.col(key).eqNullSafe(F.col("_k"))
+    for i, v in enumerate(values):
+        cond = cond & F.col(v).eqNullSafe(F.col(f"_v{i}"))
+    return df.join(renamed, cond).drop("_k", *[f"_v{i}" for i in range(len(values))])
 
 
 def _ranked_offers(offers: DataFrame) -> DataFrame:
-    ranked = rank_by_value(offers, "medicine_id", "unit_cost", "cost_rank")
-    return rank_by_value(ranked, "medicine_id", "lead_time_days", "speed_rank")
+    return rank_by_values(offers, "medicine_id", {"unit_cost": "cost_rank", "lead_time_days": "speed_rank"})
 
 
 def supplier_cost_ranking_all(sup: DataFrame, med: DataFrame) -> DataFrame:
