@@ -80,7 +80,8 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Write ``df`` as a headed CSV folder at ``path``, replacing an earlier export.
 
     ``single_file`` writes one part file; use it only for bounded results such as
-    top-k reports. Spark commits the folder at job end (``_SUCCESS``), so a
+    top-k reports. A row whose only column is NULL would be an empty line, which
+    CSV readers skip, so export at least one non-NULL key column. Spark commits the folder at job end (``_SUCCESS``), so a
     stopped write never leaves a half-visible export behind a rerun.
     """
     out = _as_text(df)
