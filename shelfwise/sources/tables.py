@@ -36,6 +36,22 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") ->
     return path
 
 
+def append_table(df: DataFrame, root: str, name: str) -> str:
+    """Append rows to a table under ``root`` (bulk load of a batch of rows)."""
+    return write_table(df.select(*schemas.ALL_TABLES[name].fieldNames()), root, name, mode="append")
+
+
+def init_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create the four stored tables under ``root`` as empty typed tables, replacing any contents.
+
+    Returns one row per table (table_name, n_columns), as read back from ``root``.
+    """
+    for name, schema in schemas.STORED_TABLES.items():
+        write_table(spark.createDataFrame([], schema), root, name)
+    rows = [(name, len(read_table(spark, root, name).columns)) for name in schemas.STORED_TABLES]
+    return spark.createDataFrame(rows, "table_name string, n_columns bigint")
+
+
 _VIEW_COLUMNS = T.StructType(
     [
         T.StructField("view_name", T.StringType()),

@@ -18,6 +18,7 @@ and stop, or ``False`` to keep the query running and return its handle.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -84,7 +85,13 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def quarantine_rules(known: DataFrame) -> tuple[DataFrame, object]:
-    """Known catalog ids marked for a left join, and the full rule set including unknown SKUs."""
+    """Known catalog ids marked for a left join, and the full rule set including unknown SKUs.
+
+    The id set comes out of a distinct aggregate, so it is hash-partitioned by
+    medicine_id; persisted, it keeps that partitioning, and each micro-batch
+    join shuffles only the batch's own rows (or broadcasts the id set when
+    adaptive execution finds it small).
+    """
     marker = known.select("medicine_id").where(F.col("medicine_id").isNotNull()).distinct().withColumn(
         "_known", F.lit(True)
     )
@@ -109,6 +116,7 @@ def start_sales_quarantine(
     of the two tables, once.
     """
     marker, rules = quarantine_rules(medicines)
+    marker = marker.persist(StorageLevel.MEMORY_AND_DISK)
     columns = schemas.SALES_TRANSACTIONS.fieldNames()
 
     def route(batch: DataFrame, batch_id: int) -> None:
@@ -126,7 +134,10 @@ def start_sales_quarantine(
     stream = read_sales_stream(spark, source)
     writer = stream.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return _finish(writer.start(), available_now)
+    query = _finish(writer.start(), available_now)
+    if available_now:
+        marker.unpersist()
+    return query
 
 
 def read_batches(spark: SparkSession, path: str, columns) -> DataFrame:
@@ -135,7 +146,7 @@ def read_batches(spark: SparkSession, path: str, columns) -> DataFrame:
 
 
 def _start_totals(
-    spark: SparkSession, source: str, keys, changes: str, checkpoint: str, available_now: bool, key_cols
+    spark: SparkSession, source: str, changes: str, checkpoint: str, available_now: bool, key_cols
 ) -> StreamingQuery:
     stream = read_sales_stream(spark, source)
     totals = stream.groupBy(*key_cols).agg(
@@ -167,8 +178,8 @@ def start_daily_sku_sales(
     spark: SparkSession, source: str, changes: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Maintain units and transactions per (medicine_id, sale_date); late rows update their own day."""
-    keys = ["medicine_id", "sale_date"]
-    return _start_totals(spark, source, keys, changes, checkpoint, available_now, [F.col(k) for k in keys])
+    key_cols = [F.col("medicine_id"), F.col("sale_date")]
+    return _start_totals(spark, source, changes, checkpoint, available_now, key_cols)
 
 
 def read_daily_sku_sales(spark: SparkSession, changes: str) -> DataFrame:
@@ -180,7 +191,7 @@ def start_monthly_sales_by_season(
 ) -> StreamingQuery:
     """Maintain units and transactions per ('yyyy-MM', stored season); late rows update their month."""
     key_cols = [F.date_format("sale_date", "yyyy-MM").alias("month"), F.col("season")]
-    return _start_totals(spark, source, ["month", "season"], changes, checkpoint, available_now, key_cols)
+    return _start_totals(spark, source, changes, checkpoint, available_now, key_cols)
 
 
 def read_monthly_sales_by_season(spark: SparkSession, changes: str) -> DataFrame:
