@@ -48,8 +48,10 @@ def round_ratio(num: Column | str, den: Column | str, places: int) -> Column:
 
 
 def dec_lit(x) -> Column:
-    """A Python number as an exact decimal literal (0.5 stays 0.5, never 0.50000001)."""
+    """A Python number as an exact literal: a bigint when whole, else a decimal (0.5 stays 0.5)."""
     d = Decimal(str(x))
+    if d == d.to_integral_value() and not isinstance(x, str):
+        return F.lit(int(d)).cast("long")
     _, digits, exp = d.as_tuple()
     scale = max(0, -exp)
     precision = max(len(digits), scale + 1)

@@ -151,8 +151,11 @@ def sales_velocity(sales: DataFrame, med: DataFrame, top_n: int = 5, window: int
     """Daily units of the all-time top sellers with their mean over the last ``window`` selling days.
 
     The top-``top_n`` id set is bounded by ``top_n`` and broadcast into a semi
-    join, so only the top sellers' rows are aggregated and windowed. Days with
-    no sales are skipped, not counted as zero.
+    join, so only the top sellers' rows are aggregated and windowed. The log is
+    read twice, but each read projects two or three columns and only the
+    per-SKU totals and the top sellers' days are shuffled, far less than a
+    shuffle of every SKU-day. Days with no sales are skipped, not counted as
+    zero.
     """
     top = F.broadcast(top_sellers(sales, top_n))
     picked = sales.join(top, "medicine_id", "left_semi")

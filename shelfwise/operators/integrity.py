@@ -137,13 +137,18 @@ CHECK_OFFER_ROWS_SQL = _rules_sql(
 )
 
 
-def duplicate_key_values(df: DataFrame, key: str) -> DataFrame:
-    """Non-NULL values of ``key`` held by two or more rows, with their row counts.
+def duplicate_key_values(df: DataFrame, key) -> DataFrame:
+    """Values of ``key`` (a column name or a list of them) held by two or more rows, with row counts.
 
-    Counting is a partial aggregate, so a key repeated on a third of all rows
-    is still combined map-side before it is shuffled.
+    Keys with a NULL part are skipped. Counting is a partial aggregate, so a key
+    repeated on a third of all rows is still combined map-side before it is
+    shuffled.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
+    keys = [key] if isinstance(key, str) else list(key)
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    counts = df.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
     return counts.where(F.col("n_rows") > 1)
 
 
