@@ -29,10 +29,22 @@ def read_tables(spark: SparkSession, root: str, names=None) -> dict[str, DataFra
     return {n: read_table(spark, root, n) for n in names}
 
 
+# Tables stored partitioned on a column: filters on it prune whole folders at scan time.
+PARTITION_COLUMNS = {"sales_transactions": "sale_date"}
+
+
 def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
-    """Write a table under ``root`` in the layout ``read_table`` expects."""
+    """Write a table under ``root`` in the layout ``read_table`` expects.
+
+    The sales log is partitioned by ``sale_date``, so date-bounded reports read
+    only the days they need. No shuffle is added: each task writes the days it
+    holds, and an arrival-ordered log holds few days per task.
+    """
     path = table_path(root, name)
-    df.write.mode(mode).parquet(path)
+    writer = df.write.mode(mode)
+    if name in PARTITION_COLUMNS:
+        writer = writer.partitionBy(PARTITION_COLUMNS[name])
+    writer.parquet(path)
     return path
 
 

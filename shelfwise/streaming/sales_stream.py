@@ -62,9 +62,18 @@ def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
 def start_sales_ingest(
     spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append the sales stream to the Parquet table at ``table`` exactly once."""
+    """Append the sales stream to the Parquet table at ``table`` exactly once.
+
+    The table is partitioned by ``sale_date`` like the stored sales table; a late
+    row lands in its own day's folder.
+    """
     stream = read_sales_stream(spark, source)
-    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer = (
+        stream.writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("sale_date")
+        .option("checkpointLocation", checkpoint)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return _finish(writer.start(table), available_now)
 

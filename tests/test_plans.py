@@ -73,3 +73,19 @@ def test_top_per_season_trims_groups_before_the_season_shuffle(spark, root):
 def test_top_seller_sets_are_broadcast_into_semi_joins(spark, root):
     plan = _plan(jobs.sales_velocity(spark, root))
     assert "LeftSemi" in plan and "TakeOrderedAndProject(limit=5" in plan
+
+
+def test_stored_sales_are_pruned_by_date(spark, scratch):
+    from builders import medicines, sales
+
+    from shelfwise.operators import demand
+    from shelfwise.sources import read_table, write_table
+
+    log = sales(spark, [(1, 2, "2025-06-01"), (1, 3, "2026-01-10"), (2, 4, "2026-03-01")])
+    write_table(log, scratch, "sales_transactions")
+    stored = read_table(spark, scratch, "sales_transactions")
+    report = demand.top_fast_movers(stored, medicines(spark, [(1, "A", 1.0, False), (2, "B", 1.0, False)]),
+                                    "2026-03-15 12:00:00")
+    plan = _plan(report)
+    assert "PartitionFilters: [isnotnull(sale_date" in plan and "(sale_date" in plan.split("PartitionFilters: ")[1]
+    assert sorted(tuple(r)[3:] for r in report.collect()) == [(3, 1), (4, 1)]
