@@ -1,21 +1,22 @@
 """The tagged report run: thirteen stock, demand and procurement reports exported as CSV.
 
 The sales log is aggregated once into a (SKU, day, season) rollup that every
-demand report reads; the rollup is checkpointed to the shared checkpoint folder
-(or persisted when none is set), so the log is scanned once per run and a lost
-executor does not force a rescan.
+demand report reads. The rollup is written as a Parquet table in a work folder
+inside the shared checkpoint folder, which cuts the lineage (a lost executor
+never forces a rescan of the log) and lets each report read only the columns
+it needs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import demand, expiry, procurement, seasonal, stock
-from shelfwise.session import checkpoint_root
+from shelfwise.session import work_dir
 from shelfwise.sources.csv import export_csv, read_export
 
 Tables = dict[str, DataFrame]
@@ -51,12 +52,15 @@ _SALES_REPORTS = {"B1_top_fast_movers_90d", "B2_sales_velocity", "B3_sales_spike
                   "E2_supplier_cost_ranking"}
 
 
-def shared_rollup(spark: SparkSession, sales: DataFrame) -> DataFrame:
-    """The sales rollup, materialised once for all reports of a run."""
-    rollup = demand.sales_rollup(sales)
-    if checkpoint_root(spark):
-        return rollup.checkpoint(eager=True)
-    return rollup.persist(StorageLevel.MEMORY_AND_DISK)
+def shared_rollup(spark: SparkSession, sales: DataFrame, folder: str | None = None) -> DataFrame:
+    """The sales rollup, written once for all reports of a run and read back.
+
+    Each output file is sorted by sale_date, so the 90-day reports skip row
+    groups outside their window without an extra shuffle.
+    """
+    path = folder or f"{work_dir(spark, 'sales-rollup')}/rollup.parquet"
+    demand.sales_rollup(sales).sortWithinPartitions("sale_date").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def report_frames(spark: SparkSession, tables: Tables, as_of=None, names=None) -> dict[str, DataFrame]:
@@ -70,22 +74,30 @@ def report_frames(spark: SparkSession, tables: Tables, as_of=None, names=None) -
     return {n: REPORTS[n](tables, rollup, as_of) for n in names}
 
 
-def run_reports(spark: SparkSession, tables: Tables, out: str, as_of=None, names=None) -> DataFrame:
+def run_reports(
+    spark: SparkSession, tables: Tables, out: str, as_of=None, names=None, concurrent_jobs: int = 4
+) -> DataFrame:
     """Run the reports and export each as a headed CSV folder ``<out>/<export name>``.
 
     Each export replaces the previous one in full (Spark commits the folder at
     job end), so rerunning after a stop leaves every export complete, none
     doubled and none stale. Reports are bounded (top-k cuts or small groupings),
-    so each export is a single part file. Returns (report, n_rows), counted from
-    the exports as read back.
+    so each export is a single part file. The exports are independent Spark
+    jobs; up to ``concurrent_jobs`` are submitted at once so their small final
+    stages overlap. Returns (report, n_rows), counted from the exports as read
+    back.
     """
     frames = report_frames(spark, tables, as_of, names)
-    counts = []
-    for name, df in frames.items():
+
+    def export(item):
+        name, df = item
         path = f"{out.rstrip('/')}/{name}"
         export_csv(df, path, single_file=True)
         back = read_export(spark, path, df.schema)
-        counts.append(back.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("report"), "n_rows"))
+        return back.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("report"), "n_rows")
+
+    with ThreadPoolExecutor(max_workers=max(1, int(concurrent_jobs))) as pool:
+        counts = list(pool.map(export, frames.items()))
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)
