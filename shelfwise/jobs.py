@@ -108,6 +108,10 @@ def sales_spikes_all(spark: SparkSession, root: str, factor=2, min_avg=1) -> Dat
     return demand.sales_spikes_all(sales, med, factor, min_avg)
 
 
+def sales_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return demand.sales_rollup(read_table(spark, root, SALES))
+
+
 def daily_sku_sales(spark: SparkSession, root: str) -> DataFrame:
     return demand.daily_sku_sales(read_table(spark, root, SALES))
 

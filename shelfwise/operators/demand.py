@@ -30,6 +30,13 @@ def sales_rollup(sales: DataFrame) -> DataFrame:
     )
 
 
+SALES_ROLLUP_SQL = """
+SELECT medicine_id, sale_date, season, sum(quantity_sold)::BIGINT AS quantity_sold, count(*) AS n_rows
+FROM sales_transactions
+GROUP BY ALL
+"""
+
+
 def units_sum(sales: DataFrame) -> Column:
     """Sum of units sold, for raw or rolled-up sales."""
     return F.sum("quantity_sold")

@@ -37,7 +37,12 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def read_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+# Files per micro-batch: large enough that a big backlog needs few batches, small
+# enough that one batch stays a bounded job.
+FILES_PER_TRIGGER = 1000
+
+
+def read_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """The sales log as a stream, in file arrival order, with the declared schema.
 
     ``source`` is a folder the log is appended to, a glob, or a single file.
@@ -60,14 +65,15 @@ def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
 
 
 def start_sales_ingest(
-    spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Append the sales stream to the Parquet table at ``table`` exactly once.
 
     The table is partitioned by ``sale_date`` like the stored sales table; a late
     row lands in its own day's folder.
     """
-    stream = read_sales_stream(spark, source)
+    stream = read_sales_stream(spark, source, max_files_per_trigger)
     writer = (
         stream.writeStream.format("parquet")
         .outputMode("append")
@@ -117,6 +123,7 @@ def start_sales_quarantine(
     quarantine_table: str,
     checkpoint: str,
     available_now: bool = True,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Route each streamed sales row to the clean table or, with its broken rules, to the quarantine.
 
@@ -140,7 +147,7 @@ def start_sales_quarantine(
         finally:
             ruled.unpersist()
 
-    stream = read_sales_stream(spark, source)
+    stream = read_sales_stream(spark, source, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = _finish(writer.start(), available_now)
@@ -155,9 +162,10 @@ def read_batches(spark: SparkSession, path: str, columns) -> DataFrame:
 
 
 def _start_totals(
-    spark: SparkSession, source: str, changes: str, checkpoint: str, available_now: bool, key_cols
+    spark: SparkSession, source: str, changes: str, checkpoint: str, available_now: bool, key_cols,
+    max_files_per_trigger: int | None,
 ) -> StreamingQuery:
-    stream = read_sales_stream(spark, source)
+    stream = read_sales_stream(spark, source, max_files_per_trigger)
     totals = stream.groupBy(*key_cols).agg(
         F.sum("quantity_sold").alias("units"), F.count(F.lit(1)).alias("transactions")
     )
@@ -184,11 +192,12 @@ def latest_totals(spark: SparkSession, changes: str, keys) -> DataFrame:
 
 
 def start_daily_sku_sales(
-    spark: SparkSession, source: str, changes: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source: str, changes: str, checkpoint: str, available_now: bool = True,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Maintain units and transactions per (medicine_id, sale_date); late rows update their own day."""
     key_cols = [F.col("medicine_id"), F.col("sale_date")]
-    return _start_totals(spark, source, changes, checkpoint, available_now, key_cols)
+    return _start_totals(spark, source, changes, checkpoint, available_now, key_cols, max_files_per_trigger)
 
 
 def read_daily_sku_sales(spark: SparkSession, changes: str) -> DataFrame:
@@ -196,11 +205,12 @@ def read_daily_sku_sales(spark: SparkSession, changes: str) -> DataFrame:
 
 
 def start_monthly_sales_by_season(
-    spark: SparkSession, source: str, changes: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source: str, changes: str, checkpoint: str, available_now: bool = True,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Maintain units and transactions per ('yyyy-MM', stored season); late rows update their month."""
     key_cols = [F.date_format("sale_date", "yyyy-MM").alias("month"), F.col("season")]
-    return _start_totals(spark, source, changes, checkpoint, available_now, key_cols)
+    return _start_totals(spark, source, changes, checkpoint, available_now, key_cols, max_files_per_trigger)
 
 
 def read_monthly_sales_by_season(spark: SparkSession, changes: str) -> DataFrame:

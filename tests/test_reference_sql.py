@@ -37,6 +37,7 @@ CASES = {
     "sales_spikes": (jobs.sales_spikes, demand.SALES_SPIKES_SQL, True),
     "sales_spikes_all": (jobs.sales_spikes_all, demand.SALES_SPIKES_ALL_SQL, False),
     "daily_sku_sales": (jobs.daily_sku_sales, demand.DAILY_SKU_SALES_SQL, False),
+    "sales_rollup": (jobs.sales_rollup, demand.SALES_ROLLUP_SQL, False),
     "sku_sales_totals": (jobs.sku_sales_totals, demand.SKU_SALES_TOTALS_SQL, False),
     "monthly_sales_by_season": (jobs.monthly_sales_by_season, demand.MONTHLY_SALES_BY_SEASON_SQL, True),
     "monthly_sales_trend": (jobs.monthly_sales_trend, demand.MONTHLY_SALES_TREND_SQL, True),

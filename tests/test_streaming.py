@@ -50,13 +50,13 @@ def test_ingest_is_exactly_once_across_restarts(spark, scratch):
     folder, table, ck = (os.path.join(scratch, x) for x in ("log", "sales", "ck"))
     os.makedirs(folder)
     _append_file(spark, folder, parts[0], 1)
-    sales_stream.start_sales_ingest(spark, folder, table, ck)
+    sales_stream.start_sales_ingest(spark, folder, table, ck, max_files_per_trigger=1)
     assert sales_stream.read_ingested(spark, table).count() == parts[0].count()
     _append_file(spark, folder, parts[1], 2)
     _append_file(spark, folder, parts[2], 3)
-    sales_stream.start_sales_ingest(spark, folder, table, ck)
+    sales_stream.start_sales_ingest(spark, folder, table, ck, max_files_per_trigger=1)
     _drop_last_commit(ck)
-    sales_stream.start_sales_ingest(spark, folder, table, ck)
+    sales_stream.start_sales_ingest(spark, folder, table, ck, max_files_per_trigger=1)
     got = Counter(tuple(r) for r in sales_stream.read_ingested(spark, table).collect())
     assert got == Counter(tuple(r) for r in everything.collect())
 
@@ -68,9 +68,9 @@ def test_quarantine_splits_each_row_once(spark, scratch):
     os.makedirs(folder)
     for i, p in enumerate(parts, start=1):
         _append_file(spark, folder, p, i)
-    sales_stream.start_sales_quarantine(spark, folder, med, clean, bad, ck)
+    sales_stream.start_sales_quarantine(spark, folder, med, clean, bad, ck, max_files_per_trigger=1)
     _drop_last_commit(ck)
-    sales_stream.start_sales_quarantine(spark, folder, med, clean, bad, ck)
+    sales_stream.start_sales_quarantine(spark, folder, med, clean, bad, ck, max_files_per_trigger=1)
     quarantined = sales_stream.read_batches(spark, bad, ["transaction_id", "medicine_id", "rules"]).collect()
     assert sorted((r["transaction_id"], tuple(r["rules"])) for r in quarantined) == [
         (29, ("season_unknown", "unknown_medicine")),
@@ -86,14 +86,14 @@ def test_running_totals_absorb_late_rows_and_restarts(spark, scratch):
     os.makedirs(folder)
     _append_file(spark, folder, parts[0], 1)
     daily, monthly = os.path.join(scratch, "daily"), os.path.join(scratch, "monthly")
-    sales_stream.start_daily_sku_sales(spark, folder, daily, os.path.join(scratch, "ck1"))
-    sales_stream.start_monthly_sales_by_season(spark, folder, monthly, os.path.join(scratch, "ck2"))
+    sales_stream.start_daily_sku_sales(spark, folder, daily, os.path.join(scratch, "ck1"), max_files_per_trigger=1)
+    sales_stream.start_monthly_sales_by_season(spark, folder, monthly, os.path.join(scratch, "ck2"), max_files_per_trigger=1)
     _append_file(spark, folder, parts[1], 2)
     _append_file(spark, folder, parts[2], 3)
-    sales_stream.start_daily_sku_sales(spark, folder, daily, os.path.join(scratch, "ck1"))
+    sales_stream.start_daily_sku_sales(spark, folder, daily, os.path.join(scratch, "ck1"), max_files_per_trigger=1)
     _drop_last_commit(os.path.join(scratch, "ck1"))
-    sales_stream.start_daily_sku_sales(spark, folder, daily, os.path.join(scratch, "ck1"))
-    sales_stream.start_monthly_sales_by_season(spark, folder, monthly, os.path.join(scratch, "ck2"))
+    sales_stream.start_daily_sku_sales(spark, folder, daily, os.path.join(scratch, "ck1"), max_files_per_trigger=1)
+    sales_stream.start_monthly_sales_by_season(spark, folder, monthly, os.path.join(scratch, "ck2"), max_files_per_trigger=1)
 
     want = {(r[0], r[1]): (r[2], r[3]) for r in everything.groupBy("medicine_id", "sale_date")
             .agg({"quantity_sold": "sum", "*": "count"}).collect()}
