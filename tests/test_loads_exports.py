@@ -131,3 +131,20 @@ def test_views_expose_the_tables_to_sql(spark):
         by_view.setdefault(r["view_name"], []).append((r["ordinal"], r["column_name"], r["data_type"]))
     assert sorted(by_view["sales_transactions"])[-1] == (6, "recorded_at", "timestamp")
     assert sorted(by_view["medicines"])[3] == (4, "is_discontinued", "boolean")
+
+
+def test_report_rerun_replaces_a_half_written_export(spark, scratch):
+    tables = _tables(spark)
+    out = os.path.join(scratch, "reports")
+    names = ["A1_low_stock_alert", "C2_discontinued_in_stock"]
+    reports.run_reports(spark, tables, out, "2026-03-15 12:00:00", names=names).collect()
+    # Leftovers of a stopped run: a stray part file and an uncommitted temporary folder.
+    stray = os.path.join(out, "A1_low_stock_alert", "part-99999-stray.csv")
+    with open(stray, "w") as f:
+        f.write("medicine_id,name\n999,Stray\n")
+    os.makedirs(os.path.join(out, "C2_discontinued_in_stock", "_temporary", "0"))
+    counts = {r["report"]: r["n_rows"] for r in reports.run_reports(spark, tables, out, "2026-03-15 12:00:00",
+                                                                     names=names).collect()}
+    assert counts == {"A1_low_stock_alert": 1, "C2_discontinued_in_stock": 1}
+    assert not os.path.exists(stray)
+    assert not os.path.exists(os.path.join(out, "C2_discontinued_in_stock", "_temporary"))
