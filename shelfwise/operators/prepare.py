@@ -221,6 +221,7 @@ def assign_sales_ids(sales: DataFrame) -> DataFrame:
 
 
 ASSIGN_IDS_SQL = """
-SELECT row_number() OVER (ORDER BY recorded_at, transaction_id) AS new_id, transaction_id, recorded_at
+SELECT row_number() OVER (ORDER BY recorded_at, transaction_id) AS new_id, transaction_id,
+       recorded_at AT TIME ZONE 'UTC' AS recorded_at
 FROM sales_transactions
 """

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.functions import rule_list
 from shelfwise.operators.integrity import TABLE_RULES, duplicate_key_values, missing_skus, remove_skus, table_row_counts
 from shelfwise.operators.prepare import feed_with_rules, normalize_catalog
-from shelfwise.functions import rule_list
 from shelfwise.schemas import CHILD_TABLES, PRIMARY_KEYS, STORED_TABLES
-from shelfwise.sources.tables import read_table, table_path, write_table
+from shelfwise.sources.tables import read_table, write_table
 
 LOAD_RESULT = T.StructType(
     [
@@ -144,8 +144,6 @@ def cascade_delete(spark: SparkSession, tables: dict[str, DataFrame], out_root:
     return before.join(after, "table_name").select("table_name", "rows_before", "rows_after")
 
 
-__all__ = ["cascade_delete", "load_catalog", "reload_tables", "table_path", "violation_counts"]
-
 
 LOAD_CATALOG_CSV_SQL = """
 WITH parsed AS (

@@ -8,6 +8,7 @@ only decodes the columns a report projects.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise import schemas
@@ -37,14 +38,23 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") ->
     """Write a table under ``root`` in the layout ``read_table`` expects.
 
     The sales log is partitioned by ``sale_date``, so date-bounded reports read
-    only the days they need. No shuffle is added: each task writes the days it
-    holds, and an arrival-ordered log holds few days per task.
+    only the days they need. Before writing, rows are range-partitioned on the
+    date plus a random salt: each task writes a short run of days (so folders
+    are written in parallel and files are few), and a busy day is split over
+    several tasks instead of landing in one.
     """
     path = table_path(root, name)
-    writer = df.write.mode(mode)
-    if name in PARTITION_COLUMNS:
-        writer = writer.partitionBy(PARTITION_COLUMNS[name])
-    writer.parquet(path)
+    column = PARTITION_COLUMNS.get(name)
+    if column is None:
+        df.write.mode(mode).parquet(path)
+        return path
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered = (
+        df.withColumn("_salt", F.rand(29))
+        .repartitionByRange(parts, column, "_salt")
+        .drop("_salt")
+    )
+    clustered.write.mode(mode).partitionBy(column).parquet(path)
     return path
 
 

@@ -70,16 +70,13 @@ def start_sales_ingest(
 ) -> StreamingQuery:
     """Append the sales stream to the Parquet table at ``table`` exactly once.
 
-    The table is partitioned by ``sale_date`` like the stored sales table; a late
-    row lands in its own day's folder.
+    The appended table keeps arrival order and is not partitioned by date: late
+    rows would otherwise leave a small file in an old day's folder on every
+    micro-batch. ``reload_tables`` rewrites a table in the date-partitioned
+    layout when needed.
     """
     stream = read_sales_stream(spark, source, max_files_per_trigger)
-    writer = (
-        stream.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("sale_date")
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return _finish(writer.start(table), available_now)
 
@@ -221,7 +218,9 @@ def read_monthly_sales_by_season(spark: SparkSession, changes: str) -> DataFrame
 
 
 STREAM_SALES_INGEST_SQL = """
-SELECT transaction_id, medicine_id, quantity_sold, sale_date, season, recorded_at FROM sales_transactions
+SELECT transaction_id, medicine_id, quantity_sold, sale_date, season,
+       recorded_at AT TIME ZONE 'UTC' AS recorded_at
+FROM sales_transactions
 """
 
 STREAM_SALES_QUARANTINE_SQL = """
