@@ -16,7 +16,7 @@ from shelfwise.functions import rule_list
 from shelfwise.operators.integrity import TABLE_RULES, duplicate_key_values, missing_skus, remove_skus, table_row_counts
 from shelfwise.operators.prepare import feed_with_rules, normalize_catalog
 from shelfwise.schemas import CHILD_TABLES, PRIMARY_KEYS, STORED_TABLES
-from shelfwise.sources.tables import read_table, write_table
+from shelfwise.sources.tables import read_table, table_path, write_table
 
 LOAD_RESULT = T.StructType(
     [
@@ -37,18 +37,19 @@ RELOAD_RESULT = T.StructType(
 )
 
 
-def _reads_from(df: DataFrame, root: str) -> bool:
-    prefix = root.rstrip("/") + "/"
-    return any(f.split(":", 1)[-1].lstrip("/").startswith(prefix.lstrip("/")) for f in df.inputFiles())
+def _reads_from(df: DataFrame, folder: str) -> bool:
+    """Whether any file ``df`` scans lies under ``folder``."""
+    prefix = folder.split(":", 1)[-1].rstrip("/").lstrip("/") + "/"
+    return any(f.split(":", 1)[-1].lstrip("/").startswith(prefix) for f in df.inputFiles())
 
 
-def _detached(df: DataFrame, target_root: str) -> DataFrame:
-    """``df`` cut loose from files under ``target_root``, so that root can be overwritten.
+def _detached(df: DataFrame, target: str) -> DataFrame:
+    """``df`` cut loose from files under ``target``, so that folder can be overwritten.
 
     Spark refuses to overwrite a path a plan still reads; such inputs are
     checkpointed into the session's shared checkpoint folder first.
     """
-    return df.checkpoint(eager=True) if _reads_from(df, target_root) else df
+    return df.checkpoint(eager=True) if _reads_from(df, target) else df
 
 
 def load_catalog(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
@@ -67,7 +68,7 @@ def load_catalog(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     rows_read, bad_rows, dup_ids = int(stats["rows_read"]), int(stats["bad_rows"] or 0), int(stats["duplicate_ids"])
     written = bad_rows == 0
     if written:
-        write_table(_detached(normalize_catalog(raw), root), root, "medicines")
+        write_table(_detached(normalize_catalog(raw), table_path(root, "medicines")), root, "medicines")
     return spark.createDataFrame([(rows_read, bad_rows, dup_ids, written)], LOAD_RESULT)
 
 
@@ -114,7 +115,11 @@ def reload_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str)
     counts = {r["table_name"]: (int(r["n_rows"]), int(r["violating_rows"])) for r in violation_counts(tables).collect()}
     written = all(v == 0 for _, v in counts.values())
     if written:
-        detached = {name: _detached(tables[name], root) for name in STORED_TABLES}
+        targets = [table_path(root, name) for name in STORED_TABLES]
+        detached = {}
+        for name in STORED_TABLES:
+            df = tables[name]
+            detached[name] = df.checkpoint(eager=True) if any(_reads_from(df, t) for t in targets) else df
         for name in STORED_TABLES:
             write_table(detached[name].select(*STORED_TABLES[name].fieldNames()), root, name)
     rows = [(name, counts[name][0], counts[name][1], written) for name in STORED_TABLES]
