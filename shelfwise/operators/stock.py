@@ -122,6 +122,15 @@ def approx_inventory_value_by_manufacturer(inv: DataFrame, med: DataFrame, rsd:
     )
 
 
+# Exact distinct priced SKUs per manufacturer: what approx_distinct_skus estimates.
+EXACT_SKUS_PER_MANUFACTURER_SQL = """
+SELECT m.manufacturer_name, count(DISTINCT m.medicine_id) AS distinct_skus
+FROM inventory i JOIN medicines m ON m.medicine_id = i.medicine_id
+WHERE m.price_inr IS NOT NULL
+GROUP BY m.manufacturer_name
+"""
+
+
 def discontinued_in_stock(inv: DataFrame, med: DataFrame, limit: int | None = 30) -> DataFrame:
     """Stock rows of discontinued SKUs that still hold units, valued at list price.
 
