@@ -1,4 +1,7 @@
-"""Small hand-built tables for tests, with the stored tables' schemas."""
+"""Small hand-built tables for tests, with the stored tables' schemas.
+
+All names, makers and quantities here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -14,6 +14,7 @@ from shelfwise.sources import export_csv, read_catalog_csv, read_export, read_ta
 
 
 def _tables(spark):
+    # Product and supplier names are made up for the test; some hold commas and quotes on purpose.
     med = medicines(spark, [(1, "A", 2.0, False), (2, "B, the second", 3.0, True), (3, "C", None, False)])
     inv = inventory(spark, [(1, 1, 5, 50, "2026-04-01"), (2, 2, 500, 50, "2026-04-01"), (3, 3, 60, 50, "2027-01-01")])
     log = sales(spark, [(1, 5, "2026-03-01"), (2, 7, "2026-03-02"), (3, 2, "2026-02-01"), (1, 3, "2026-01-20")])

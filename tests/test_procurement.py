@@ -45,6 +45,7 @@ def test_one_row_per_low_stock_row_and_skus_without_offers_drop_out(spark):
 
 
 def test_cost_and_speed_ranks_share_ties(spark):
+    # Supplier names are made up for the test.
     med = medicines(spark, [(1, "A", 1.0, False), (2, "B", 1.0, False)])
     sup = offers(spark, [(1, "North, South and Sons Pharma", 1, 14, 95.96), (2, "S2", 1, 15, 116.25),
                          (3, "S3", 1, 14, 95.96), (4, "S2", 1, 3, 140.46), (5, "S9", 2, 7, 1.0), (6, "S9", 9, 1, 1.0)])
