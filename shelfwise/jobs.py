@@ -20,7 +20,9 @@ from shelfwise.operators import demand, expiry, integrity, prepare, procurement,
 from shelfwise.plans import load, reports
 from shelfwise.session import work_dir
 from shelfwise.sources import csv as csv_io
-from shelfwise.sources.tables import read_table, read_tables, register_views as _register
+from shelfwise.sources.tables import init_tables as _init_tables
+from shelfwise.sources.tables import read_table, read_tables
+from shelfwise.sources.tables import register_views as _register
 from shelfwise.streaming import sales_stream
 
 SALES = "sales_transactions"
@@ -270,6 +272,11 @@ def export_report_csv(spark: SparkSession, root: str, out: str | None = None) ->
     return csv_io.read_export(spark, path, df.schema)
 
 
+def init_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create the four stored tables under ``root`` as empty typed tables (replacing any contents)."""
+    return _init_tables(spark, root)
+
+
 def register_views(spark: SparkSession, root: str) -> DataFrame:
     return _register(spark, read_tables(spark, root))
 

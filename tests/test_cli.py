@@ -22,3 +22,12 @@ def test_cli_passes_as_of_and_limit(spark, data_dir, capsys):
     assert main(["expiring_soon", "--root", root, "--as-of", "2026-03-15 12:00:00", "--limit", "3", "--show", "10"]) == 0
     table = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
     assert len(table) == 4
+
+
+def test_cli_creates_empty_tables_that_reports_accept(spark, scratch, capsys):
+    from shelfwise import jobs
+
+    assert main(["init_tables", "--root", scratch, "--show", "0"]) == 0
+    assert jobs.table_row_counts(spark, scratch).where("n_rows > 0").count() == 0
+    assert jobs.low_stock_alert(spark, scratch).count() == 0
+    assert jobs.reorder_quantity(spark, scratch).count() == 0
