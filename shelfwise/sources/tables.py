@@ -97,3 +97,16 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
         for i, field in enumerate(spark.table(name).schema.fields, start=1):
             rows.append((name, field.name, field.dataType.simpleString(), i))
     return spark.createDataFrame(rows, _VIEW_COLUMNS)
+
+
+# Columns of the four views as the SQL catalog lists them, with type names in Spark's spelling.
+REGISTER_VIEWS_SQL = """
+SELECT table_name AS view_name, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double'
+                      WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DATE' THEN 'date'
+                      WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'TIMESTAMP' THEN 'timestamp'
+                      ELSE lower(data_type) END AS data_type,
+       ordinal_position::BIGINT AS ordinal
+FROM information_schema.columns
+WHERE table_name IN ('medicines', 'inventory', 'sales_transactions', 'supplier_offers')
+"""

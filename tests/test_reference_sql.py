@@ -16,6 +16,7 @@ import pytest
 from shelfwise import jobs
 from shelfwise.operators import demand, expiry, integrity, prepare, procurement, seasonal, stock
 from shelfwise.plans import load, reports
+from shelfwise.sources import tables
 from shelfwise.streaming import sales_stream
 
 TABLES = ["medicines", "inventory", "sales_transactions", "supplier_offers", "catalog_feed"]
@@ -68,6 +69,7 @@ CASES = {
     "reload_tables": (jobs.reload_tables, load.RELOAD_TABLES_SQL, False),
     "run_reports": (jobs.run_reports, reports.RUN_REPORTS_SQL, False),
     "export_report_csv": (jobs.export_report_csv, procurement.SUPPLIER_COST_RANKING_SQL, False),
+    "register_views": (jobs.register_views, tables.REGISTER_VIEWS_SQL, False),
     "stream_sales_ingest": (jobs.stream_sales_ingest, sales_stream.STREAM_SALES_INGEST_SQL, False),
     "stream_sales_quarantine": (jobs.stream_sales_quarantine, sales_stream.STREAM_SALES_QUARANTINE_SQL, False),
     "stream_daily_sku_sales": (jobs.stream_daily_sku_sales, sales_stream.STREAM_DAILY_SKU_SALES_SQL, False),
