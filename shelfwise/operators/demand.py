@@ -281,16 +281,22 @@ SALES_SPIKES_ALL_SQL = _SPIKES_SQL
 SALES_SPIKES_SQL = _SPIKES_SQL + "ORDER BY spike_multiplier DESC, medicine_id, sale_date\nLIMIT 25\n"
 
 
-def _month(c: str = "sale_date") -> Column:
-    return F.date_format(F.col(c), "yyyy-MM")
+def month_start(c: str = "sale_date") -> Column:
+    """First day of the date's month: a cheap grouping key, formatted as text only after grouping."""
+    return F.trunc(F.col(c), "MM")
+
+
+def month_text(c: Column) -> Column:
+    return F.date_format(c, "yyyy-MM")
 
 
 def monthly_sales_by_season(sales: DataFrame) -> DataFrame:
     """Units and transactions per ('yyyy-MM', season as stored); odd and NULL labels are groups."""
-    grouped = sales.groupBy(_month().alias("month"), F.col("season")).agg(
+    grouped = sales.groupBy(month_start().alias("_m"), F.col("season")).agg(
         units_sum(sales).alias("units_sold"), rows_count(sales).alias("transactions")
     )
-    return grouped.orderBy("month", F.asc_nulls_last("season"))
+    out = grouped.select(month_text(F.col("_m")).alias("month"), "season", "units_sold", "transactions")
+    return out.orderBy("month", F.asc_nulls_last("season"))
 
 
 MONTHLY_SALES_BY_SEASON_SQL = """
@@ -304,8 +310,8 @@ ORDER BY month, season NULLS LAST
 
 def monthly_sales_trend(sales: DataFrame) -> DataFrame:
     """Units sold per 'yyyy-MM' month; months without sales are absent."""
-    grouped = sales.groupBy(_month().alias("month")).agg(units_sum(sales).alias("units_sold"))
-    return grouped.orderBy("month")
+    grouped = sales.groupBy(month_start().alias("_m")).agg(units_sum(sales).alias("units_sold"))
+    return grouped.select(month_text(F.col("_m")).alias("month"), "units_sold").orderBy("month")
 
 
 MONTHLY_SALES_TREND_SQL = """

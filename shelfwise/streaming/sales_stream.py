@@ -206,14 +206,17 @@ def start_monthly_sales_by_season(
     max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Maintain units and transactions per ('yyyy-MM', stored season); late rows update their month."""
-    key_cols = [F.date_format("sale_date", "yyyy-MM").alias("month"), F.col("season")]
+    key_cols = [F.trunc("sale_date", "MM").alias("month_start"), F.col("season")]
     return _start_totals(spark, source, changes, checkpoint, available_now, key_cols, max_files_per_trigger)
 
 
 def read_monthly_sales_by_season(spark: SparkSession, changes: str) -> DataFrame:
-    totals = latest_totals(spark, changes, ["month", "season"])
+    totals = latest_totals(spark, changes, ["month_start", "season"])
     return totals.select(
-        "month", "season", F.col("units").alias("units_sold"), F.col("transactions")
+        F.date_format("month_start", "yyyy-MM").alias("month"),
+        "season",
+        F.col("units").alias("units_sold"),
+        F.col("transactions"),
     )
 
 
