@@ -19,9 +19,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table (stored table or raw catalog delivery) under ``root``."""
+    """Scan one table (stored table or raw catalog delivery) under ``root``.
+
+    Columns come back in declared order, also for a table partitioned by a
+    column (Spark would otherwise list the partition column last).
+    """
     schema = schemas.ALL_TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.fieldNames())
 
 
 def read_tables(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:

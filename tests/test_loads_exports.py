@@ -149,3 +149,16 @@ def test_report_rerun_replaces_a_half_written_export(spark, scratch):
     assert counts == {"A1_low_stock_alert": 1, "C2_discontinued_in_stock": 1}
     assert not os.path.exists(stray)
     assert not os.path.exists(os.path.join(out, "C2_discontinued_in_stock", "_temporary"))
+
+
+def test_appends_add_rows_to_the_stored_layout(spark, scratch):
+    from shelfwise.sources import append_table, init_tables
+
+    init_tables(spark, scratch).collect()
+    batch = sales(spark, [(1, 2, "2026-01-05"), (2, 3, "2026-02-07")])
+    append_table(batch, scratch, "sales_transactions")
+    append_table(batch, scratch, "sales_transactions")
+    stored = read_table(spark, scratch, "sales_transactions")
+    assert stored.columns == schemas.SALES_TRANSACTIONS.fieldNames()
+    assert sorted(tuple(r) for r in stored.collect()) == sorted(tuple(r) for r in batch.unionByName(batch).collect())
+    assert os.path.isdir(os.path.join(scratch, "sales_transactions.parquet", "sale_date=2026-01-05"))
