@@ -24,6 +24,7 @@ from shelfwise.llm.tokens import encoder
 
 BLOCK_PIECES = 20_000
 ISLANDS, EPOCHS, GENERATIONS = 3, 2, 12
+MOST_TASKS = 20_000
 END = 0
 
 Packing = list[tuple[int, ...]]
@@ -162,7 +163,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
                     best = evolve([(s["length"], s["count"]) for s in x["sizes"]], capacity, [_packing(a) for a in x["arrivals"] or []], zlib.crc32(repr((x["block"], x["island"], epoch)).encode()))
                     yield pa.RecordBatch.from_pylist([{"block": x["block"], "elite": _flat(best)}], pa.schema([("block", pa.int32()), ("elite", pa.list_(pa.int32()))]))
 
-        islands = state.withColumn("island", F.explode(F.sequence(F.lit(1), F.lit(ISLANDS)))).repartition("block", "island")
+        islands = state.withColumn("island", F.explode(F.sequence(F.lit(1), F.lit(ISLANDS)))).repartition(min(blocks, MOST_TASKS), "block", "island")  # few bytes but much work: sized by blocks
         elites = stored(islands.mapInArrow(live, "block int, elite array<int>"), "elites")
         state = sizes.join(elites.groupBy("block").agg(F.collect_list("elite").alias("arrivals")), "block")
 

@@ -2,9 +2,9 @@
 
 Both tokenizers used here (byte-level and word-end BPE) split a text into pieces
 before merging, and a piece never runs past the end of a word into the white
-space behind it. So a text can be cut in front of a space or line feed that
-follows a visible character, each distinct cutting encoded once, and the ids put
-together again: the result equals encoding the whole text.
+space or punctuation behind it. So a text can be cut there, each distinct cutting
+encoded once, and the ids put together again: the result equals encoding the
+whole text.
 """
 
 from __future__ import annotations
@@ -17,7 +17,10 @@ import pyarrow as pa
 
 from shelfwise.llm.textbytes import flat, gather
 
-CACHED_CUTTINGS = 300_000
+CACHED_CUTTINGS = 1_000_000  # some 200 MB
+
+OTHER, SPACE, MARK, WORD = range(4)
+KIND = np.array([SPACE if b in (10, 32) else WORD if chr(b).isalnum() and b < 128 else MARK if 32 < b < 127 else OTHER for b in range(256)], np.uint8)
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -70,11 +73,14 @@ class Encoder:
 
 
 def _cuts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Row starts, and where a space or line feed follows a visible ASCII character or a letter from U+00C0 to U+00FF."""
-    visible = (data > 0x20) & (data < 0x7F)
-    visible[1:] |= (data[1:] >= 0x80) & (data[:-1] == 0xC3)
+    """Row starts, and where white space follows a visible character or ASCII punctuation a letter or digit.
+
+    Only characters of which one can be sure count: ASCII and the letters from U+00C0 to U+00FF.
+    """
+    kind = KIND[data]
+    kind[1:][(data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)] = WORD
     cut = np.zeros(len(data), bool)
-    cut[1:] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & visible[:-1]
+    cut[1:] = (kind[1:] == SPACE) & (kind[:-1] >= MARK) | (kind[1:] == MARK) & (kind[:-1] == WORD)
     cut[rows[rows < len(data)]] = True
     return np.flatnonzero(cut)
 
