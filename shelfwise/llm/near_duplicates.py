@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.groups import attach, components, stored
 from shelfwise.llm.textbytes import binary_column, flat, gather, record, slices
 
-NGRAM, SIMILARITY, RECALL = 5, 0.8, 0.999
+NGRAM, SIMILARITY, RECALL = 5, 0.8, 0.9999
 MOST_HASHES = 100
 BLOCK_TEXTS, BLOCK_NGRAMS = 400, 1_000_000
 SLICE = 1 << 20
