@@ -34,17 +34,16 @@ def money(c: Column) -> Column:
 def round_ratio(num: Column | str, den: Column | str, places: int) -> Column:
     """``num / den`` for integer columns, rounded half away from zero to ``places``.
 
-    Exact for any bigint inputs whose scaled numerator stays below 2**53; NULL when
-    ``den`` is 0 or either side is NULL.
+    Exact for any bigint inputs: the whole part and the remainder are divided as
+    integers. NULL when ``den`` is 0 or either side is NULL.
     """
-    n, d = col(num).cast("long"), col(den).cast("long")
-    scale = 10**places
-    a = F.lit(2 * scale) * F.abs(n) + F.abs(d)
-    b = F.lit(2) * F.abs(d)
-    quotient = ((a - a % b) / b).cast("long")
-    sign = F.signum(n) * F.signum(d)
-    value = (sign * quotient).cast("double") / F.lit(float(scale))
-    return F.when(d != 0, value)
+    n, d = col(num).cast("long"), F.nullif(col(den).cast("long"), F.lit(0).cast("long"))
+    top, bottom = F.abs(n).cast("decimal(19,0)"), F.abs(d).cast("decimal(19,0)")
+    whole = F.call_function("div", top, bottom)
+    scaled = (top % bottom) * F.lit(2 * 10**places) + bottom
+    part = F.call_function("div", scaled, bottom * F.lit(2)).cast("decimal(9,0)") * F.lit(Decimal(1).scaleb(-places))
+    value = (whole.cast("decimal(20,0)") + part).cast("double")
+    return F.when(F.signum(n) * F.signum(d) < 0, -value).otherwise(value)
 
 
 def dec_lit(x) -> Column:

@@ -181,30 +181,17 @@ FROM supplier_offers WHERE supplier_id IS NOT NULL GROUP BY supplier_id HAVING c
 """
 
 
-def missing_skus(child: DataFrame, med: DataFrame) -> DataFrame:
-    """Distinct non-NULL medicine_id values of ``child`` that the catalog lacks.
-
-    The child's ids are de-duplicated (map-side) before the anti join, so the
-    join compares id sets rather than raw rows.
-    """
-    ids = child.where(F.col("medicine_id").isNotNull()).select("medicine_id").distinct()
-    return ids.join(med.select("medicine_id"), "medicine_id", "left_anti")
-
-
 def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-NULL medicine_id is missing from the catalog.
 
-    Unknown ids are found on id sets first; the child rows are then picked with
-    a semi join against that (usually small) set, which adaptive execution
-    broadcasts at run time when it is small enough.
+    Each child table is one anti join of its raw rows to the catalog; both sides
+    come straight from their shuffles, so adaptive execution splits a hot SKU.
     """
-    med = tables["medicines"]
+    med = tables["medicines"].select("medicine_id")
     parts = []
     for name in CHILD_TABLES:
-        child = tables[name]
-        key = PRIMARY_KEYS[name]
-        rows = child.join(missing_skus(child, med), "medicine_id", "left_semi")
-        parts.append(rows.select(F.lit(name).alias("table_name"), F.col(key).alias("row_id"), "medicine_id"))
+        rows = tables[name].where(F.col("medicine_id").isNotNull()).join(med, "medicine_id", "left_anti")
+        parts.append(rows.select(F.lit(name).alias("table_name"), F.col(PRIMARY_KEYS[name]).alias("row_id"), "medicine_id"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -245,7 +232,8 @@ def remove_skus(tables: dict[str, DataFrame], ids: DataFrame) -> dict[str, DataF
     """The four tables without the SKUs in ``ids`` (one ``medicine_id`` column) and their child rows.
 
     Every other row is kept unchanged, orphans, NULL ids and replayed copies
-    included. Each table is one anti join against the id set.
+    included. Each table is one anti join to the ids as given;
+    removing their repeats first would keep Spark from splitting a hot SKU.
     """
-    ids = ids.select("medicine_id").where(F.col("medicine_id").isNotNull()).distinct()
+    ids = ids.select("medicine_id").where(F.col("medicine_id").isNotNull())
     return {name: df.join(ids, "medicine_id", "left_anti").select(*df.columns) for name, df in tables.items()}

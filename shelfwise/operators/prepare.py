@@ -9,9 +9,9 @@ from shelfwise.functions import dec_lit, price_dec, rule_list
 from shelfwise.session import ensure_checkpoint_root
 
 # Text that is an integer key: ASCII digits only, no sign or spaces.
-ID_PATTERN = r"^[0-9]+$"
+ID_PATTERN = r"\A[0-9]+\z"
 # Text that is a plain decimal number: optional minus, digits, optional fraction and exponent.
-PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+PRICE_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 
 _TEXT_COLUMNS = ["name", "manufacturer_name", "type", "pack_size_label", "short_composition1", "short_composition2"]
 
@@ -83,7 +83,10 @@ def feed_with_rules(raw: DataFrame) -> DataFrame:
         .where(F.col("_n") > 1)
         .select("medicine_id", F.lit(True).alias("_dup"))
     )
-    marked = parsed.join(repeated, "medicine_id", "left")
+    # lines without an id have nothing to look up and would all meet in one task
+    marked = parsed.where("medicine_id is not null").join(repeated, "medicine_id", "left").unionByName(
+        parsed.where("medicine_id is null"), allowMissingColumns=True
+    )
     rules = {
         "id_not_integer": F.col("medicine_id").isNull(),
         "name_missing": F.coalesce(F.col("name"), F.lit("")) == F.lit(""),
@@ -184,7 +187,7 @@ FROM medicines
 def assign_ids(df: DataFrame, order_cols, name: str = "new_id", start: int = 1, partitions: int | None = None) -> DataFrame:
     """Dense surrogate ids ``start``, ``start + 1``, ... in ascending ``order_cols`` order.
 
-    Rows are range-partitioned on the order columns plus a random salt (so a
+    Rows are range-partitioned on the order columns plus a hash of the row (so a
     heavily repeated key spreads over several partitions), sorted within each
     partition and checkpointed. Each row's id is then its partition's offset,
     from a small table of per-partition counts, plus its position in the
@@ -196,10 +199,9 @@ def assign_ids(df: DataFrame, order_cols, name: str = "new_id", start: int = 1,
     spark = df.sparkSession
     ensure_checkpoint_root(spark)
     order_cols = list(order_cols)
-    n_parts = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    salted = df.withColumn("_salt", F.rand(17))
+    salted = df.withColumn("_salt", F.xxhash64(*df.columns))
     ranged = (
-        salted.repartitionByRange(n_parts, *order_cols, "_salt")
+        salted.repartitionByRange(*([partitions] if partitions else []), *order_cols, "_salt")
         .sortWithinPartitions(*order_cols, "_salt")
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())

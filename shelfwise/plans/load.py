@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions import rule_list
-from shelfwise.operators.integrity import TABLE_RULES, duplicate_key_values, missing_skus, remove_skus, table_row_counts
+from shelfwise.operators.integrity import TABLE_RULES, remove_skus, table_row_counts
 from shelfwise.operators.prepare import feed_with_rules, normalize_catalog
 from shelfwise.schemas import CHILD_TABLES, PRIMARY_KEYS, STORED_TABLES
-from shelfwise.sources.tables import read_table, table_path, write_table
+from shelfwise.sources.swap import exists
+from shelfwise.sources.tables import read_table, table_path, write_table, write_tables
 
 LOAD_RESULT = T.StructType(
     [
@@ -37,21 +38,6 @@ RELOAD_RESULT = T.StructType(
 )
 
 
-def _reads_from(df: DataFrame, folder: str) -> bool:
-    """Whether any file ``df`` scans lies under ``folder``."""
-    prefix = folder.split(":", 1)[-1].rstrip("/").lstrip("/") + "/"
-    return any(f.split(":", 1)[-1].lstrip("/").startswith(prefix) for f in df.inputFiles())
-
-
-def _detached(df: DataFrame, target: str) -> DataFrame:
-    """``df`` cut loose from files under ``target``, so that folder can be overwritten.
-
-    Spark refuses to overwrite a path a plan still reads; such inputs are
-    checkpointed into the session's shared checkpoint folder first.
-    """
-    return df.checkpoint(eager=True) if _reads_from(df, target) else df
-
-
 def load_catalog(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Normalize and validate a raw catalog delivery; replace ``root``'s catalog only if every line is clean.
 
@@ -68,7 +54,7 @@ def load_catalog(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     rows_read, bad_rows, dup_ids = int(stats["rows_read"]), int(stats["bad_rows"] or 0), int(stats["duplicate_ids"])
     written = bad_rows == 0
     if written:
-        write_table(_detached(normalize_catalog(raw), table_path(root, "medicines")), root, "medicines")
+        write_table(normalize_catalog(raw), root, "medicines")
     return spark.createDataFrame([(rows_read, bad_rows, dup_ids, written)], LOAD_RESULT)
 
 
@@ -78,26 +64,22 @@ def violation_counts(tables: dict[str, DataFrame]) -> DataFrame:
     A row violates when it breaks one of its table's row rules, when its key
     occurs on more than one row of its table (every such row counts), or, in
     the child tables, when its non-NULL medicine_id is missing from the catalog.
-    Key and reference checks join back small marker sets built by aggregates.
+
+    Clean rows are counted and taken from the total. The reference check is a
+    semi join of raw rows, which adaptive execution splits at a hot SKU.
     """
-    med = tables["medicines"]
+    med = tables["medicines"].select("medicine_id")
     parts = []
     for name in STORED_TABLES:
-        df = tables[name]
-        key = PRIMARY_KEYS[name]
-        dup = duplicate_key_values(df, key).select(F.col(key), F.lit(True).alias("_dup"))
-        marked = df.join(dup, key, "left")
-        bad = (F.size(rule_list(TABLE_RULES[name]())) > 0) | F.coalesce(F.col("_dup"), F.lit(False))
+        df, key = tables[name], F.col(PRIMARY_KEYS[name]).alias("key")
+        good = df.where(F.size(rule_list(TABLE_RULES[name]())) == 0)
         if name in CHILD_TABLES:
-            orphan = missing_skus(df, med).select("medicine_id", F.lit(True).alias("_orphan"))
-            marked = marked.join(orphan, "medicine_id", "left")
-            bad = bad | F.coalesce(F.col("_orphan"), F.lit(False))
-        parts.append(
-            marked.agg(
-                F.count(F.lit(1)).alias("n_rows"),
-                F.sum(F.when(bad, 1).otherwise(0)).cast("long").alias("violating_rows"),
-            ).select(F.lit(name).alias("table_name"), "n_rows", F.coalesce("violating_rows", F.lit(0)).alias("violating_rows"))
-        )
+            good = good.join(med, "medicine_id", "left_semi")
+        both = df.select(key, F.lit(1).alias("n"), F.lit(0).alias("good")).unionByName(good.select(key, F.lit(0).alias("n"), F.lit(1).alias("good")))
+        by_key = both.groupBy("key").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+        clean = F.when(F.col("key").isNull() | (F.col("n") == 1), F.col("good")).otherwise(0)
+        total = by_key.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"), F.coalesce(F.sum(clean), F.lit(0)).alias("clean"))
+        parts.append(total.select(F.lit(name).alias("table_name"), "n_rows", (F.col("n_rows") - F.col("clean")).alias("violating_rows")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -105,43 +87,38 @@ def violation_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def reload_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
-    """Validate the four tables together, then rewrite all four at ``root`` only if nothing violates.
+    """Validate the four tables together, then replace all four at ``root`` only if nothing violates.
 
-    Every rule, key and reference is checked before anything is overwritten; on
-    any violation the root is left as it was. A rerun replaces the tables, so it
-    never adds rows. Returns per-table rows read, violating rows and whether the
-    tables were written.
+    Every rule, key and reference is checked first, and the new tables are swapped
+    in together, so the root holds either the old four or the new four. ``tables``
+    may be the ones stored at ``root``. Returns per table its rows (counted in the
+    written table if there is one), violating rows and whether the tables were written.
     """
     counts = {r["table_name"]: (int(r["n_rows"]), int(r["violating_rows"])) for r in violation_counts(tables).collect()}
     written = all(v == 0 for _, v in counts.values())
+    rows = {name: n for name, (n, _) in counts.items()}
     if written:
-        targets = [table_path(root, name) for name in STORED_TABLES]
-        detached = {}
-        for name in STORED_TABLES:
-            df = tables[name]
-            detached[name] = df.checkpoint(eager=True) if any(_reads_from(df, t) for t in targets) else df
-        for name in STORED_TABLES:
-            write_table(detached[name].select(*STORED_TABLES[name].fieldNames()), root, name)
-    rows = [(name, counts[name][0], counts[name][1], written) for name in STORED_TABLES]
-    return spark.createDataFrame(rows, RELOAD_RESULT)
+        write_tables({name: tables[name].select(*STORED_TABLES[name].fieldNames()) for name in STORED_TABLES}, root)
+        stored = table_row_counts({n: read_table(spark, root, n) for n in STORED_TABLES})
+        rows = {r["table_name"]: r["n_rows"] for r in stored.collect()}
+    return spark.createDataFrame([(name, rows[name], counts[name][1], written) for name in STORED_TABLES], RELOAD_RESULT)
 
 
 def cascade_delete(spark: SparkSession, tables: dict[str, DataFrame], out_root: str, ids: DataFrame | None = None) -> DataFrame:
     """Remove SKUs with all their stock, sales and offer rows, writing the reduced tables to ``out_root``.
 
     ``ids`` holds a ``medicine_id`` column; by default it is every discontinued
-    SKU. The input tables are never modified (``out_root`` must be a new root).
+    SKU. ``out_root`` must hold no stored table yet, so no input can be overwritten.
     Returns per-table row counts before, and after as read back from ``out_root``.
     """
-    for name, df in tables.items():
-        if _reads_from(df, out_root):
-            raise ValueError(f"out_root {out_root!r} holds the input table {name!r}; choose a new root")
+    for name in STORED_TABLES:
+        if exists(spark, table_path(out_root, name)):
+            raise ValueError(f"out_root {out_root!r} already holds the table {name!r}; choose a new root")
     if ids is None:
         med = tables["medicines"]
         ids = med.where(F.coalesce(F.col("is_discontinued"), F.lit(False))).select("medicine_id")
     reduced = remove_skus(tables, ids)
-    for name in STORED_TABLES:
-        write_table(reduced[name], out_root, name)
+    write_tables({name: reduced[name] for name in STORED_TABLES}, out_root)
     before = table_row_counts(tables).withColumnRenamed("n_rows", "rows_before")
     after = table_row_counts({n: read_table(spark, out_root, n) for n in STORED_TABLES}).withColumnRenamed(
         "n_rows", "rows_after"

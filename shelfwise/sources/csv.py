@@ -9,6 +9,8 @@ reads back to the same rows.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,40 +30,31 @@ _CSV_OPTIONS = {
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed UTF-8 catalog delivery with every field as text.
 
-    Headers are matched to the delivery's nine fields by position, so a header
-    such as ``price(₹)`` still lands in ``price``. Missing fields read as empty
-    text, like the rest of the delivery.
+    Columns are found by header name, in any order; case and a unit in brackets
+    don't matter, so ``price(₹)`` is ``price``. Further columns are ignored and a
+    missing one is an error. Missing fields read as empty text. Fields may hold line
+    breaks, so each file is read by one task: deliver large catalogs as many files,
+    all with the same header.
     """
-    raw = (
-        spark.read.options(**_CSV_OPTIONS)
-        .option("multiLine", "true")
-        .option("mode", "PERMISSIVE")
-        .schema(schemas.CATALOG_FEED)
-        .option("enforceSchema", "true")
-        .csv(path)
-    )
-    return raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in schemas.CATALOG_FEED_COLUMNS])
-
-
-def _strip_zeros(text: Column) -> Column:
-    no_trailing = F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1")
-    return F.regexp_replace(no_trailing, r"\.$", "")
+    raw = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").option("enforceSchema", "false").csv(path)
+    found = {re.sub(r"\s*\(.*\)\s*$", "", c).strip().lower(): c for c in reversed(raw.columns)}
+    if missing := [c for c in schemas.CATALOG_FEED_COLUMNS if c not in found]:
+        raise ValueError(f"the delivery {path!r} has no column {', '.join(missing)}")
+    return raw.select(*[F.coalesce(F.col(f"`{found[c]}`"), F.lit("")).alias(c) for c in schemas.CATALOG_FEED_COLUMNS])
 
 
 def plain_number(c: Column) -> Column:
-    """A double as plain decimal text (Spark's own text switches to exponents past 1e7)."""
+    """A double as plain decimal text, all digits of its shortest form kept (Spark writes exponents from 1e7 and below 1e-3)."""
     short = c.cast("string")
-    widened = _strip_zeros(c.try_cast("decimal(38,18)").cast("string"))
-    huge = F.format_string("%.1f", c)
-    magnitude = F.abs(c)
-    needs_plain = (magnitude >= F.lit(1e7)) | ((magnitude < F.lit(1e-3)) & (c != F.lit(0.0)))
-    return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(F.isnan(c) | (magnitude == F.lit(float("inf"))), short)
-        .when(needs_plain & (magnitude < F.lit(1e20)), widened)
-        .when(needs_plain, _strip_zeros(huge))
-        .otherwise(short)
+    part = lambda k: F.regexp_extract(short, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", k)
+    digits = F.concat(part(2), F.when(part(3) == "0", "").otherwise(part(3)))
+    exponent = F.when(part(4) != "", part(4)).otherwise("0").cast("int")
+    before = exponent + 1
+    large = F.when(F.length(digits) <= before, F.rpad(digits, before, "0")).otherwise(
+        F.concat(F.substring(digits, F.lit(1), before), F.lit("."), F.substring(digits, before + 1, F.length(digits)))
     )
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -before), digits)
+    return F.when(F.contains(short, F.lit("E")), F.concat(part(1), F.when(exponent < 0, small).otherwise(large))).otherwise(short)
 
 
 def _as_text(df: DataFrame) -> DataFrame:

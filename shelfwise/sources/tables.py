@@ -8,10 +8,10 @@ only decodes the columns a report projects.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise import schemas
+from shelfwise.sources.swap import replace_tables
 
 
 def table_path(root: str, name: str) -> str:
@@ -38,28 +38,32 @@ def read_tables(spark: SparkSession, root: str, names=None) -> dict[str, DataFra
 PARTITION_COLUMNS = {"sales_transactions": "sale_date"}
 
 
-def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
-    """Write a table under ``root`` in the layout ``read_table`` expects.
+def _write_files(df: DataFrame, path: str, name: str, mode: str) -> None:
+    """Write one table's files; the sales log in date folders, sized by adaptive execution.
 
-    The sales log is partitioned by ``sale_date``, so date-bounded reports read
-    only the days they need. Before writing, rows are range-partitioned on the
-    date plus a random salt: each task writes a short run of days (so folders
-    are written in parallel and files are few), and a busy day is split over
-    several tasks instead of landing in one.
+    Rebalancing on the date gives each task a few days, and splits a busy day by
+    its size, so neither the number of tasks nor any salt has to be chosen.
     """
-    path = table_path(root, name)
     column = PARTITION_COLUMNS.get(name)
-    if column is None:
+    if column:
+        df.hint("rebalance", column).write.mode(mode).partitionBy(column).parquet(path)
+    else:
         df.write.mode(mode).parquet(path)
-        return path
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clustered = (
-        df.withColumn("_salt", F.rand(29))
-        .repartitionByRange(parts, column, "_salt")
-        .drop("_salt")
-    )
-    clustered.write.mode(mode).partitionBy(column).parquet(path)
-    return path
+
+
+def write_tables(tables: dict[str, DataFrame], root: str) -> None:
+    """Replace tables under ``root``, all of them or none; they may be computed from the ones they replace."""
+    spark = next(iter(tables.values())).sparkSession
+    replace_tables(spark, root, {f"{n}.parquet": lambda path, n=n, df=df: _write_files(df, path, n, "error") for n, df in tables.items()})
+
+
+def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
+    """Write a table under ``root`` in the layout ``read_table`` expects; a failed overwrite leaves the old table."""
+    if mode == "overwrite":
+        write_tables({name: df}, root)
+    else:
+        _write_files(df, table_path(root, name), name, mode)
+    return table_path(root, name)
 
 
 def append_table(df: DataFrame, root: str, name: str) -> str:

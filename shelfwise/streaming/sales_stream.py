@@ -6,8 +6,8 @@ output that a restart can neither lose nor double:
 
 * ingest uses the file sink, whose commit log makes appends exactly once;
 * quarantine and the running totals write each micro-batch into its own
-  ``batch_id`` partition with dynamic partition overwrite, so a batch that is
-  replayed after a crash replaces its own earlier output;
+  ``batch_id`` folder, so a batch that is replayed after a crash replaces its
+  own earlier output;
 * running totals are kept by Spark's streaming aggregation state (durable in
   the checkpoint). No watermark is set, because every row counts however late
   it arrives; each batch emits the keys it changed with their new totals.
@@ -18,7 +18,6 @@ and stop, or ``False`` to keep the query running and return its handle.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,7 +49,8 @@ def read_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     path = source
     if "*" not in source and "[" not in source and not _is_directory(spark, source):
         path = f"{source[:-1]}[{source[-1]}]"
-    reader = spark.readStream.schema(schemas.SALES_TRANSACTIONS)
+    # by default Spark skips files a week older than the newest it has seen
+    reader = spark.readStream.schema(schemas.SALES_TRANSACTIONS).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(path)
@@ -87,29 +87,8 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(path)
-    )
-
-
-def quarantine_rules(known: DataFrame) -> tuple[DataFrame, object]:
-    """Known catalog ids marked for a left join, and the full rule set including unknown SKUs.
-
-    The id set comes out of a distinct aggregate, so it is hash-partitioned by
-    medicine_id; persisted, it keeps that partitioning, and each micro-batch
-    join shuffles only the batch's own rows (or broadcasts the id set when
-    adaptive execution finds it small).
-    """
-    marker = known.select("medicine_id").where(F.col("medicine_id").isNotNull()).distinct().withColumn(
-        "_known", F.lit(True)
-    )
-    rules = dict(sales_rules())
-    rules["unknown_medicine"] = F.col("medicine_id").isNotNull() & F.col("_known").isNull()
-    return marker, rules
+    """Write a batch to its own folder, in place of what an earlier attempt left there, also when it has no rows."""
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={int(batch_id)}")
 
 
 def start_sales_quarantine(
@@ -128,12 +107,15 @@ def start_sales_quarantine(
     medicine_id absent from ``medicines``). Each input row lands in exactly one
     of the two tables, once.
     """
-    marker, rules = quarantine_rules(medicines)
-    marker = marker.persist(StorageLevel.MEMORY_AND_DISK)
+    known = medicines.select("medicine_id").where(F.col("medicine_id").isNotNull())
+    rules = {**sales_rules(), "unknown_medicine": F.col("medicine_id").isNotNull() & ~F.col("_known")}
     columns = schemas.SALES_TRANSACTIONS.fieldNames()
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        ruled = batch.join(marker, "medicine_id", "left").withColumn("rules", rule_list(rules)).persist()
+        # joins of raw rows to the catalog: Spark splits a hot SKU in either
+        found = batch.join(known, "medicine_id", "left_semi").withColumn("_known", F.lit(True))
+        other = batch.join(known, "medicine_id", "left_anti").withColumn("_known", F.lit(False))
+        ruled = found.unionByName(other).withColumn("rules", rule_list(rules)).persist()
         try:
             _write_batch(ruled.where(F.size("rules") == 0).select(*columns), clean_table, batch_id)
             _write_batch(
@@ -147,10 +129,7 @@ def start_sales_quarantine(
     stream = read_sales_stream(spark, source, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    query = _finish(writer.start(), available_now)
-    if available_now:
-        marker.unpersist()
-    return query
+    return _finish(writer.start(), available_now)
 
 
 def read_batches(spark: SparkSession, path: str, columns) -> DataFrame:
