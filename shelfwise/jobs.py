@@ -20,6 +20,7 @@ from shelfwise.operators import demand, expiry, integrity, prepare, procurement,
 from shelfwise.plans import load, reports
 from shelfwise.session import work_dir
 from shelfwise.sources import csv as csv_io
+from shelfwise.sources.swap import finish_swaps
 from shelfwise.sources.tables import init_tables as _init_tables
 from shelfwise.sources.tables import read_table, read_tables
 from shelfwise.sources.tables import register_views as _register
@@ -257,6 +258,8 @@ def load_catalog_csv(spark: SparkSession, root: str, target: str | None = None,
 
 
 def reload_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    if target:
+        finish_swaps(spark, target)  # ``target`` may be ``root``
     return load.reload_tables(spark, read_tables(spark, root), target or work_dir(spark, "reload"))
 
 
