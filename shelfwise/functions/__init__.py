@@ -11,13 +11,14 @@ from shelfwise.functions.calendar import (
     upcoming_season,
 )
 from shelfwise.functions.exact import dec_lit, money, price_dec, round_ratio
-from shelfwise.functions.frames import rule_list, top_k
+from shelfwise.functions.frames import bounded, rule_list, top_k
 
 __all__ = [
     "SEASON_BY_MONTH",
     "SEASONS",
     "SNAPSHOT_AS_OF",
     "Clock",
+    "bounded",
     "dec_lit",
     "money",
     "next_month_target",

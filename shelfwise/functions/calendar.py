@@ -76,9 +76,11 @@ def season_of_month(month: int, calendar=SEASON_BY_MONTH) -> str:
 
 
 def season_col(date_col: Column | str, calendar=SEASON_BY_MONTH) -> Column:
-    """Season label of a date column, from the twelve-entry month calendar."""
+    """Season label of a date column, from the twelve-entry month calendar; NULL for a NULL date."""
     labels = F.array(*[F.lit(s) for s in calendar])
-    return F.element_at(labels, F.month(date_col))
+    month = F.month(date_col)
+    # without the condition Spark takes the label for one that is never NULL
+    return F.when(month.isNotNull(), F.element_at(labels, month))
 
 
 def next_month_target(day: _dt.date) -> _dt.date:

@@ -26,3 +26,12 @@ def rule_list(rules: dict[str, Column]) -> Column:
     """
     flagged = [F.when(cond, F.lit(name)) for name, cond in sorted(rules.items())]
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*flagged))))
+
+
+# Results of at most this many rows are sent to every task when they are joined.
+BROADCAST_ROWS = 100_000
+
+
+def bounded(df: DataFrame, n_rows: int) -> DataFrame:
+    """``df``, known to have at most ``n_rows`` rows, with a broadcast hint unless that is too many."""
+    return F.broadcast(df) if n_rows <= BROADCAST_ROWS else df

@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.functions import SNAPSHOT_AS_OF
-from shelfwise.operators import demand, expiry, integrity, prepare, procurement, seasonal, stock
-from shelfwise.plans import load, reports
+from shelfwise.operators import demand, expiry, integrity, planning, prepare, procurement, seasonal, stock
+from shelfwise.plans import deliveries, load, reports
 from shelfwise.session import work_dir
 from shelfwise.sources import csv as csv_io
 from shelfwise.sources.swap import finish_swaps
@@ -181,6 +181,33 @@ def supplier_cost_ranking_all(spark: SparkSession, root: str) -> DataFrame:
     return procurement.supplier_cost_ranking_all(sup, med)
 
 
+# Planning -----------------------------------------------------------------------------------
+
+
+def stock_transfers(spark: SparkSession, root: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    inv, med = _t(spark, root, "inventory", "medicines")
+    return planning.stock_transfers(inv, med, as_of)
+
+
+def stock_substitutes(spark: SparkSession, root: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    inv, med = _t(spark, root, "inventory", "medicines")
+    return planning.stock_substitutes(inv, med, as_of)
+
+
+def expiry_waste_forecast(spark: SparkSession, root: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    inv, sales, med = _t(spark, root, "inventory", SALES, "medicines")
+    return planning.expiry_waste_forecast(inv, sales, med, as_of)
+
+
+def purchase_orders(spark: SparkSession, root: str) -> DataFrame:
+    med, inv, sales, sup = _t(spark, root, "medicines", "inventory", SALES, "supplier_offers")
+    return planning.purchase_orders(med, inv, sales, sup)
+
+
+def season_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return planning.season_demand_forecast(read_table(spark, root, SALES))
+
+
 # Integrity ----------------------------------------------------------------------------------
 
 
@@ -263,6 +290,16 @@ def reload_tables(spark: SparkSession, root: str, target: str | None = None) ->
     return load.reload_tables(spark, read_tables(spark, root), target or work_dir(spark, "reload"))
 
 
+def append_sales_deliveries(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append the sales log to the sales table at ``target``, one month of recording after another."""
+    return deliveries.append_deliveries(spark, read_table(spark, root, SALES), target or work_dir(spark, "sales-deliveries"))
+
+
+def repair_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write repaired copies of the four stored tables to ``target`` and account for every row."""
+    return deliveries.repair_tables(spark, read_tables(spark, root), target or work_dir(spark, "repaired"))
+
+
 def run_reports(spark: SparkSession, root: str, out: str | None = None, as_of=SNAPSHOT_AS_OF, names=None) -> DataFrame:
     return reports.run_reports(spark, read_tables(spark, root), out or work_dir(spark, "reports"), as_of, names)
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions import Clock, dec_lit, round_ratio, top_k
+from shelfwise.functions import Clock, bounded, dec_lit, round_ratio, top_k
 
 ROLLUP_ROWS = "n_rows"
 
@@ -164,11 +164,11 @@ def sales_velocity(sales: DataFrame, med: DataFrame, top_n: int = 5, window: int
     shuffle of every SKU-day. Days with no sales are skipped, not counted as
     zero.
     """
-    top = F.broadcast(top_sellers(sales, top_n))
+    top = bounded(top_sellers(sales, top_n), top_n)
     picked = sales.join(top, "medicine_id", "left_semi")
     names = med.select("medicine_id", "name").join(top, "medicine_id", "left_semi")
     rolled = _with_rolling_mean(_daily_qty(picked), window)
-    out = rolled.join(F.broadcast(names), "medicine_id")
+    out = rolled.join(bounded(names, top_n), "medicine_id")
     return out.select("medicine_id", "name", "sale_date", "day_qty", "rolling_7d_avg").orderBy(
         "medicine_id", "sale_date"
     )

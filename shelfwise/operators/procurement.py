@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions import round_ratio, top_k
+from shelfwise.functions import bounded, round_ratio, top_k
 from shelfwise.operators.demand import sku_sales_totals, top_sellers
 
 
@@ -43,8 +43,7 @@ def _ranked_offers(offers: DataFrame) -> DataFrame:
 
 def supplier_cost_ranking_all(sup: DataFrame, med: DataFrame) -> DataFrame:
     """Every offer of every catalogued SKU, ranked within its SKU by cost and, separately, by lead time."""
-    offers = sup.join(med.select("medicine_id", "name"), "medicine_id")
-    return _ranked_offers(offers).select(
+    return _ranked_offers(sup).join(med.select("medicine_id", "name"), "medicine_id").select(
         "supplier_id", "medicine_id", "name", "supplier_name", "unit_cost", "lead_time_days", "cost_rank", "speed_rank"
     )
 
@@ -63,9 +62,8 @@ def supplier_cost_ranking(sup: DataFrame, sales: DataFrame, med: DataFrame, top_
     The top sellers come from all sales, catalog match or not; the bounded id set
     is broadcast into a semi join before ranking.
     """
-    top = F.broadcast(top_sellers(sales, top_n))
-    offers = sup.join(top, "medicine_id", "left_semi").join(med.select("medicine_id", "name"), "medicine_id")
-    ranked = _ranked_offers(offers)
+    offers = sup.join(bounded(top_sellers(sales, top_n), top_n), "medicine_id", "left_semi")
+    ranked = _ranked_offers(offers).join(med.select("medicine_id", "name"), "medicine_id")
     return ranked.orderBy("medicine_id", "cost_rank", "supplier_id").select(
         "medicine_id", "name", "supplier_name", "unit_cost", "lead_time_days", "cost_rank", "speed_rank"
     )

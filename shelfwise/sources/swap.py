@@ -63,3 +63,22 @@ def replace_tables(spark: SparkSession, root: str, writers: dict[str, Callable[[
         write(f"{root}/_staged-{run}/{name}")
     _move(spark, f"{root}/_staged-{run}", f"{root}/_ready-{run}")
     finish_swaps(spark, root)
+
+
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, sorted; none if it does not exist."""
+    at, fs = _files(spark, path)
+    return sorted(x.getPath().getName() for x in fs.listStatus(at) if x.isDirectory()) if fs.exists(at) else []
+
+
+def add_folders(spark: SparkSession, staged: str, target: str) -> None:
+    """Move the folders of ``staged`` that ``target`` lacks into it, one by one in the order of their names.
+
+    ``staged`` must have been written by the calling job; what is left of it is removed.
+    """
+    at, fs = _files(spark, target)
+    fs.mkdirs(at)
+    for name in folders(spark, staged):
+        if not exists(spark, f"{target}/{name}"):
+            _move(spark, f"{staged}/{name}", f"{target}/{name}")
+    fs.delete(_files(spark, staged)[0], True)

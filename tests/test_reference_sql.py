@@ -14,8 +14,8 @@ import duckdb
 import pytest
 
 from shelfwise import jobs
-from shelfwise.operators import demand, expiry, integrity, prepare, procurement, seasonal, stock
-from shelfwise.plans import load, reports
+from shelfwise.operators import demand, expiry, integrity, planning, prepare, procurement, seasonal, stock
+from shelfwise.plans import deliveries, load, reports
 from shelfwise.sources import tables
 from shelfwise.streaming import sales_stream
 
@@ -64,6 +64,11 @@ CASES = {
     "expand_sales_units": (jobs.expand_sales_units, prepare.EXPAND_SALES_UNITS_SQL, False),
     "cost_from_list_price": (jobs.cost_from_list_price, prepare.COST_FROM_LIST_PRICE_SQL, False),
     "assign_ids": (jobs.assign_ids, prepare.ASSIGN_IDS_SQL, False),
+    "stock_transfers": (jobs.stock_transfers, planning.STOCK_TRANSFERS_SQL, False),
+    "stock_substitutes": (jobs.stock_substitutes, planning.STOCK_SUBSTITUTES_SQL, False),
+    "purchase_orders": (jobs.purchase_orders, planning.PURCHASE_ORDERS_SQL, False),
+    "append_sales_deliveries": (jobs.append_sales_deliveries, deliveries.APPEND_DELIVERIES_SQL, False),
+    "repair_tables": (jobs.repair_tables, deliveries.REPAIR_TABLES_SQL, False),
     "cascade_delete": (jobs.cascade_delete, load.CASCADE_DELETE_SQL, False),
     "load_catalog_csv": (jobs.load_catalog_csv, load.LOAD_CATALOG_CSV_SQL, False),
     "reload_tables": (jobs.reload_tables, load.RELOAD_TABLES_SQL, False),
@@ -78,7 +83,7 @@ CASES = {
 }
 
 # Jobs that write files are compared on one table set only, to keep the suite quick.
-WRITERS = {"cascade_delete", "load_catalog_csv", "reload_tables", "run_reports", "export_report_csv",
+WRITERS = {"append_sales_deliveries", "repair_tables", "cascade_delete", "load_catalog_csv", "reload_tables", "run_reports", "export_report_csv",
            "stream_sales_ingest", "stream_sales_quarantine", "stream_daily_sku_sales", "stream_monthly_sales_by_season"}
 
 
