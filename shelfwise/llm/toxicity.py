@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are vectors of five-byte character grams, which may begin with the space in
-front of a word, weighted by TF-IDF. Labels choose the grams; the whole corpus
+Texts are vectors of seven-byte grams weighted by TF-IDF: parts of long words, and
+the beginnings of words with the space in front, short words being whole. Labels choose the grams; the whole corpus
 gives their document frequencies. The examples' index keeps the postings of each
 gram in blocks with their largest weight, so that a search opens only the blocks
 that can still hold one of the nearest examples, and finds exactly those.
@@ -22,9 +22,9 @@ from shelfwise.llm.groups import stored
 from shelfwise.llm.textbytes import binary_column, flat, map_slices, record, slices
 
 EXAMPLES_PER_LABEL = 4000
-MOST_GRAMS, LEAST_EVIDENCE = 1000, 40.0
+MOST_GRAMS, LEAST_EVIDENCE = 1000, 20.0  # chance alone gives 20 once in some 100,000 grams
 NEIGHBOURS, BLOCK = 15, 64
-GRAM_BYTES = 5
+GRAM_BYTES = 7
 
 #: ASCII letters and digits stay, everything else in ASCII separates words.
 PLAIN = np.array([b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint8)
@@ -33,20 +33,20 @@ PLAIN = np.array([b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The gram that starts at each byte of the lower-cased texts, as a number, and the row offsets.
 
-    A space is put before every text. Where a gram would hold a space behind its
-    first byte, and so run past a word or a text, the number is 0.
+    A space is put before every text. A gram that starts with the space in front
+    of a word stops at the word's end; any other that would run past its word, and
+    a space without a word behind it, is 0.
     """
     data, rows = flat(pc.utf8_lower(pc.binary_join_element_wise("", pc.fill_null(texts, ""), " ")))
-    plain = PLAIN[data]
-    out = np.zeros(len(plain), np.uint64)
-    if len(plain) >= GRAM_BYTES:
-        whole = out[: 1 - GRAM_BYTES]
-        for k in range(GRAM_BYTES):
-            whole <<= np.uint64(8)
-            whole |= plain[k : len(plain) - GRAM_BYTES + 1 + k]
-    blank = plain == 32
+    plain = np.append(PLAIN[data], np.full(GRAM_BYTES, 32, np.uint8))
+    n = len(data)
+    blank = plain[:n] == 32
+    out, inside = plain[:n].astype(np.uint64), np.ones(n, bool)
     for k in range(1, GRAM_BYTES):
-        out[:-k][blank[k:]] = 0
+        inside &= plain[k : n + k] != 32
+        out <<= np.uint64(8)
+        out |= plain[k : n + k] * inside
+    out[~inside & (~blank | (plain[1 : n + 1] == 32))] = 0
     return out, rows
 
 
