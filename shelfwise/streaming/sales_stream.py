@@ -10,7 +10,9 @@ output that a restart can neither lose nor double:
   own earlier output;
 * running totals are kept by Spark's streaming aggregation state (durable in
   the checkpoint). No watermark is set, because every row counts however late
-  it arrives; each batch emits the keys it changed with their new totals.
+  it arrives; each batch emits the keys it changed with their new totals, and
+  these changes are merged into a table of all totals from time to time, so
+  that reading it costs the same after any number of batches.
 
 Run with ``available_now=True`` (the default) to process everything present
 and stop, or ``False`` to keep the query running and return its handle.
@@ -27,15 +29,30 @@ from shelfwise.functions import rule_list
 from shelfwise.operators.integrity import sales_rules
 
 BATCH = "batch_id"
+MERGED = "_merged"  # Spark passes over folders of such names when it reads the changes beside them
+MERGE_EVERY = 20
+
+
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def _finished_batches(spark: SparkSession, path: str, after: int = -1) -> list[int]:
+    """Batches above ``after`` whose folder in ``path`` was written to its end, in order."""
+    if not _is_directory(spark, path):
+        return []
+    fs, hpath = _file_system(spark, path)
+    names = [x.getPath().getName() for x in fs.listStatus(hpath)]
+    found = sorted(int(n.split("=")[1]) for n in names if n.startswith(f"{BATCH}="))
+    return [b for b in found if b > after and fs.exists(_file_system(spark, f"{path}/{BATCH}={b}/_SUCCESS")[1])]
+
+
 # Files per micro-batch: large enough that a big backlog needs few batches, small
 # enough that one batch stays a bounded job.
 FILES_PER_TRIGGER = 1000
@@ -146,27 +163,53 @@ def _start_totals(
         F.sum("quantity_sold").alias("units"), F.count(F.lit(1)).alias("transactions")
     )
 
+    keys = [c for c in totals.columns if c not in ("units", "transactions")]
+
     def emit(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, changes, batch_id)
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            merge_totals(batch.sparkSession, changes, keys)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(emit).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return _finish(writer.start(), available_now)
+    query = _finish(writer.start(), available_now)
+    if available_now:
+        merge_totals(spark, changes, keys)
+    return query
 
 
 def latest_totals(spark: SparkSession, changes: str, keys) -> DataFrame:
-    """Current running totals: for each key, the values emitted by its latest batch.
+    """Current running totals: the newest merged table, updated by the few batches written since.
 
-    ``max_by`` is a partial aggregate, so this reads the change log with one
-    combined shuffle on the keys.
+    For each key the values of its latest batch count. Without newer batches the
+    merged table is scanned as it is.
     """
-    log = spark.read.parquet(changes)
+    merged = _finished_batches(spark, f"{changes}/{MERGED}")[-1:]
+    newer = _finished_batches(spark, changes, *merged)
+    columns = [*keys, "units", "transactions"]
+    tables = [spark.read.parquet(f"{changes}/{MERGED}/{BATCH}={b}").select(*columns, F.lit(b).alias(BATCH)) for b in merged]
+    if merged and not newer:
+        return tables[0].select(*columns)
+    log = spark.read.option("basePath", changes).parquet(*(f"{changes}/{BATCH}={b}" for b in newer)).select(*columns, BATCH)
+    for table in tables:
+        log = log.unionByName(table)
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct("units", "transactions"), F.col(BATCH)).alias("_t")
     )
     return latest.select(*keys, F.col("_t.units").alias("units"), F.col("_t.transactions").alias("transactions"))
 
 
+def merge_totals(spark: SparkSession, changes: str, keys) -> None:
+    """Write all current totals as one table, named for the last batch in it.
+
+    Readers turn to it once it is complete. Older merged tables and the changes
+    they hold are no longer read and can be removed at any time.
+    """
+    merged = _finished_batches(spark, f"{changes}/{MERGED}")[-1:]
+    if newer := _finished_batches(spark, changes, *merged):
+        _write_batch(latest_totals(spark, changes, keys), f"{changes}/{MERGED}", newer[-1])
+
+
 def start_daily_sku_sales(
     spark: SparkSession, source: str, changes: str, checkpoint: str, available_now: bool = True,
     max_files_per_trigger: int | None = FILES_PER_TRIGGER,

@@ -104,3 +104,27 @@ def test_running_totals_absorb_late_rows_and_restarts(spark, scratch):
               for r in sales_stream.read_monthly_sales_by_season(spark, monthly).collect()}
     assert months[("2026-01", "winter")] == (4, 1)
     assert sum(v[1] for v in months.values()) == everything.count()
+
+
+def test_totals_are_read_from_the_merged_table_and_newer_batches_only(spark, scratch):
+    changes, keys = os.path.join(scratch, "totals"), ["medicine_id"]
+
+    def write(batch, rows):
+        df = spark.createDataFrame(rows, "medicine_id long, units long, transactions long")
+        df.write.parquet(f"{changes}/batch_id={batch}")
+
+    def read():
+        return sales_stream.latest_totals(spark, changes, keys)
+
+    write(0, [(1, 5, 1), (2, 7, 1), (None, 1, 1)])
+    write(1, [(1, 9, 2)])
+    assert sorted(map(tuple, read().collect()), key=str) == [(1, 9, 2), (2, 7, 1), (None, 1, 1)]
+    sales_stream.merge_totals(spark, changes, keys)
+    assert all("/_merged/batch_id=1/" in f for f in read().inputFiles())
+    write(2, [(2, 8, 2)])
+    os.makedirs(f"{changes}/_merged/batch_id=2")  # a merge that stopped halfway
+    assert {f.split("/totals/")[1].rsplit("/", 1)[0] for f in read().inputFiles()} == {"_merged/batch_id=1", "batch_id=2"}
+    assert sorted(map(tuple, read().collect()), key=str) == [(1, 9, 2), (2, 8, 2), (None, 1, 1)]
+    sales_stream.merge_totals(spark, changes, keys)
+    assert sorted(map(tuple, read().collect()), key=str) == [(1, 9, 2), (2, 8, 2), (None, 1, 1)]
+    assert all("/_merged/batch_id=2/" in f for f in read().inputFiles())
