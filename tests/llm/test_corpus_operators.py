@@ -343,3 +343,15 @@ def test_jobs_cover_tables_with_nulls_and_repeats(spark, data_dir, job):
     n = spark.read.parquet(f"{data_dir}/odd/{table}.parquet").count()
     found = job(spark, f"{data_dir}/odd").count()
     assert found > n if job is jobs.packed_sequences else found == n
+
+
+def test_grams_are_word_beginnings_and_parts_of_long_words():
+    texts = ["Go, réeuxment  a", None, "", "abcdefgh", "!"]
+    found, rows = toxicity._grams(pa.array(texts, pa.string()))
+    for text, a, b in zip(texts, rows[:-1], rows[1:], strict=True):
+        want = set()
+        for word in "".join(c if c.isalnum() else " " for c in (text or "").lower()).split():
+            word = word.encode()
+            want |= {(b" " + word)[: toxicity.GRAM_BYTES].ljust(toxicity.GRAM_BYTES, b"\0")}
+            want |= {word[i : i + toxicity.GRAM_BYTES] for i in range(len(word) - toxicity.GRAM_BYTES + 1)}
+        assert {int(g).to_bytes(toxicity.GRAM_BYTES, "big") for g in found[a:b] if g} == want
