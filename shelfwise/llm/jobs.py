@@ -1,7 +1,7 @@
 """One job per corpus operation over a folder of tables, with production parameters.
 
 Each takes a session and the ``root`` folder holding ``documents``, ``labels``,
-``pages`` and ``benchmark`` as ``<name>.parquet``, runs one operator on whole
+``pages``, ``benchmark`` and ``embeddings`` as ``<name>.parquet``, runs one operator on whole
 tables and returns compact columns: ids, counts and digests of what it found.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import decontaminate, exact_duplicates, near_duplicates, packing, repeated_lines, secret_scan, shards, token_files, toxicity, url_reputation
+from shelfwise.llm import collocations, decontaminate, exact_duplicates, near_duplicates, packing, repeated_lines, secret_scan, shards, token_files, top_vectors, toxicity, url_reputation, whitening
 from shelfwise.llm.tokens import tokenizer_json
 from shelfwise.session import work_dir
 
@@ -97,3 +97,19 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
     found = decontaminate.contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
     ids = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(ids, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors of highest inner product with every fiftieth vector."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", "embedding")
+    return top_vectors.top_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose two or three words belong together most."""
+    return collocations.collocations(_table(spark, root, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's first 16 whitened components."""
+    return whitening.whiten(_table(spark, root, "embeddings").select("vec_id", "embedding"))
