@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.groups import stored
+from shelfwise.llm.near_duplicates import powers
 from shelfwise.llm.phrase_trie import PhraseTrie
 from shelfwise.llm.textbytes import flat, record, slices
 
@@ -31,8 +32,8 @@ LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 NO_GROUP = "und"
 
 
-def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Every word of the texts, lower-cased in A-Z, its text's row, and the number of the piece it is in."""
+def words_of(texts: pa.Array, groups: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Every word of the texts, lower-cased in A-Z, a hash of it and its text's group, its text's row, and the number of the piece it is in."""
     data, rows = flat(texts)
     kind = KIND[data]
     inside = np.concatenate([[False], kind == LETTER, [False]])
@@ -45,7 +46,14 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     letters = LOWER[data[inside[1:-1]]]
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
     row = np.searchsorted(rows, starts, side="right") - 1
-    return words, row, np.cumsum(kind == MARK)[starts] + row if len(starts) else np.zeros(0, np.int64)
+    piece = np.cumsum(kind == MARK)[starts] + row if len(starts) else np.zeros(0, np.int64)
+    up, down = powers(1 << max(20, len(letters).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters * up[: len(letters)], dtype=np.uint64)])
+    named = groups.dictionary_encode()
+    names = np.array([xxhash.xxh3_64_intdigest(x) for x in named.dictionary.to_pylist()], np.uint64)
+    starts = offsets[:-1]
+    hashes = (sums[offsets[1:]] - sums[starts]) * down[starts] if len(starts) else np.zeros(0, np.uint64)
+    return words, _mixed(hashes ^ names[named.indices.to_numpy()][row]), row, piece
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -61,10 +69,6 @@ def positions(hashes: list[np.ndarray]) -> np.ndarray:
     return (out >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def _word_hash(group: bytes, word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(group + b" " + word)
-
-
 class Vocabulary:
     """Numbers for the words of each group, in the order in which a task meets them."""
 
@@ -72,35 +76,32 @@ class Vocabulary:
         self.known: dict[bytes, int] = {}
         self.words: list[bytes] = []
         self.groups: list[bytes] = []
-        self.hashes = np.zeros(0, np.uint64)
 
     def ids(self, words: pa.Array, row: np.ndarray, groups: pa.Array) -> np.ndarray:
         coded, group = words.dictionary_encode(), groups.dictionary_encode()
         names = [x.encode() for x in group.dictionary.to_pylist()]
         both = coded.indices.to_numpy().astype(np.int64) * len(names) + group.indices.to_numpy()[row]
         held = np.flatnonzero(np.bincount(both, minlength=1))
-        texts, place, new = coded.dictionary.to_pylist(), np.zeros(len(held), np.int64), []
-        for i, (w, g) in enumerate(zip((held // len(names)).tolist(), (held % len(names)).tolist(), strict=True)):
-            key = names[g] + b" " + texts[w]
-            found = self.known.get(key)
-            if found is None:
-                found = self.known[key] = len(self.words)
-                self.words.append(texts[w])
-                self.groups.append(names[g])
-                new.append(xxhash.xxh3_64_intdigest(key))
-            place[i] = found
-        self.hashes = np.concatenate([self.hashes, np.array(new, np.uint64)])
-        return place[np.searchsorted(held, both)]
-
-
-def _windows(ids: np.ndarray, piece: np.ndarray, n: int, hashes: np.ndarray, frequent: np.ndarray | None) -> np.ndarray:
+        texts, place = coded.dictionary.to_pylist(), []
+        for w, g in zip((held // len(names)).tolist(), (held % len(names)).tolist(), strict=True):
+            text, name, new = texts[w], names[g], len(self.words)
+            found = self.known.setdefault(name + b" " + text, new)
+            if found == new:
+                self.words.append(text)
+                self.groups.append(name)
+            place.append(found)
+        numbers = np.zeros(int(held[-1]) + 1 if len(held) else 0, np.int64)
+        numbers[held] = place
+        return numbers[both]
+
+
+def _windows(hashes: np.ndarray, piece: np.ndarray, n: int, frequent: np.ndarray | None) -> np.ndarray:
     """Where phrases of ``n`` words start that may be frequent."""
-    if len(ids) < n:
+    if len(piece) < n:
         return np.zeros(0, np.int64)
     whole = piece[n - 1 :] == piece[: len(piece) - n + 1]
     if frequent is not None:
-        h = hashes[ids]
-        at = positions([h[k : len(h) - n + 2 + k] for k in range(n - 1)])
+        at = positions([hashes[k : len(hashes) - n + 2 + k] for k in range(n - 1)])
         held = (frequent[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
         whole &= held[:-1] & held[1:]
     return np.flatnonzero(whole)
@@ -134,14 +135,17 @@ def _runs(batches, n: int, frequent: np.ndarray | None):
                 yield record(lang=group.take(some).cast(pa.string()), phrase=phrase.take(some).cast(pa.large_string()), n_found=pa.array(counts).take(some))
 
     for s in (s for b in batches for s in slices(b)):
-        words, row, piece = words_of(s.column("text"))
-        if not len(words):
+        words, hashes, row, piece = words_of(s.column("text"), s.column("lang"))
+        at = _windows(hashes, piece, n, frequent)
+        if not len(at):
             continue
-        ids = vocabulary.ids(words, row, s.column("lang"))
-        at = _windows(ids, piece, n, vocabulary.hashes, frequent)
-        if len(at):
-            phrases, counts = _tally(ids, at, n)
-            trie.add(phrases.astype(">u4").view(f"V{4 * n}").reshape(-1).tolist(), counts.tolist())
+        used = np.zeros(len(words), bool)
+        for k in range(n):
+            used[at + k] = True
+        some, ids = np.flatnonzero(used), np.zeros(len(words), np.int64)
+        ids[some] = vocabulary.ids(words.take(pa.array(some)), row[some], s.column("lang"))
+        phrases, counts = _tally(ids, at, n)
+        trie.add(phrases.astype(">u4").view(f"V{4 * n}").reshape(-1).tolist(), counts.tolist())
         full = len(vocabulary.words) > MOST_WORDS
         if full or trie.size > trie.most:
             yield from sorted_runs(full)
@@ -154,12 +158,10 @@ def _bitmap(phrases: DataFrame) -> np.ndarray:
     """A bit for each phrase (lang, phrase) at its position."""
 
     def place(batches):
-        for batch in batches:
-            words = [p.split(b" ") for p in batch.column("phrase").cast(pa.binary()).to_pylist()]
-            groups = batch.column("lang").cast(pa.binary()).to_pylist()
-            if words:
-                hashes = np.array([[_word_hash(g, w) for w in p] for g, p in zip(groups, words, strict=True)], np.uint64)
-                yield record(position=positions(list(hashes.T)))
+        for s in (s for b in batches for s in slices(b, "phrase")):
+            _, hashes, row, _ = words_of(s.column("phrase"), s.column("lang"))
+            if len(row):
+                yield record(position=positions(list(hashes.reshape(s.num_rows, -1).T)))
 
     # Spark's bitmap buckets count positions from 1
     position = F.col("position") + 1

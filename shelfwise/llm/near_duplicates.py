@@ -43,7 +43,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 @functools.lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of ``BASE`` and of its inverse modulo 2**64."""
     powers = [np.full(n, x, np.uint64) for x in (BASE, pow(BASE, -1, 1 << 64))]
     for p in powers:
@@ -56,7 +56,7 @@ def ngrams(texts: pa.Array, n: int = NGRAM) -> tuple[np.ndarray, np.ndarray]:
     data, rows = flat(texts)
     letters = WORD[data]
     size = 1 << max(20, len(data).bit_length())
-    up, down = (p[: len(data)] for p in _powers(size))
+    up, down = (p[: len(data)] for p in powers(size))
     inside = np.concatenate([[False], letters > 0, [False]])
     # word borders: where letters begin or end, and at every row start
     opens, closes = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]

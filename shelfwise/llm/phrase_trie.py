@@ -18,13 +18,32 @@ def _size(node: dict) -> int:
     return sum(map(_size, node.values())) + len(node) if type(node) is Node else len(node)
 
 
-def _phrases(node: dict, prefix: bytes) -> Iterator[tuple[bytes, int]]:
-    if type(node) is Node:
-        for word, below in node.items():
-            yield from _phrases(below, prefix + word)
-    else:
-        for rest, count in node.items():
-            yield prefix + rest, count
+class _Taken:
+    """Phrases taken out of a trie: for each length of beginning, the beginnings, how many phrases share each, their rests and counts."""
+
+    def __init__(self):
+        self.parts: dict[int, tuple[list, list, list, list]] = {}
+
+    def add(self, node: dict, beginning: bytes) -> None:
+        if type(node) is Node:
+            for word, below in node.items():
+                self.add(below, beginning + word)
+        else:
+            beginnings, sizes, rests, counts = self.parts.setdefault(len(beginning), ([], [], [], []))
+            beginnings.append(beginning)
+            sizes.append(len(node))
+            rests.extend(node)
+            counts.extend(node.values())
+
+    def runs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for length, (beginnings, sizes, rests, counts) in self.parts.items():
+            if not rests:
+                continue
+            rest = np.frombuffer(b"".join(rests), ">u4").reshape(len(rests), -1).astype(np.int64)
+            if length:
+                start = np.frombuffer(b"".join(beginnings), ">u4").reshape(len(sizes), -1).astype(np.int64)
+                rest = np.concatenate([np.repeat(start, sizes, axis=0), rest], axis=1)
+            yield rest, np.array(counts, np.int64)
 
 
 class PhraseTrie:
@@ -69,17 +88,15 @@ class PhraseTrie:
 
     def spill(self, everything: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Take out the largest subtrees until half of the room is free, or ``everything``: word ids (one row for each phrase) and counts."""
-        taken, room = [], 0 if everything else self.most // 2
+        taken, room = _Taken(), self.most // 2
         if type(self.top) is Node and not everything:
             sizes = sorted(((_size(node) + 1, word) for word, node in self.top.items()), reverse=True)
             for size, word in sizes:
                 if self.size <= room:
                     break
-                taken += _phrases(self.top.pop(word), word)
+                taken.add(self.top.pop(word), word)
                 self.size -= size
         else:
-            taken += _phrases(self.top, b"")
+            taken.add(self.top, b"")
             self.top, self.size = {}, 0
-        if taken:
-            ids = np.frombuffer(b"".join(p for p, _ in taken), ">u4").reshape(len(taken), -1)
-            yield ids.astype(np.int64), np.fromiter((n for _, n in taken), np.int64, len(taken))
+        yield from taken.runs()
