@@ -73,27 +73,27 @@ class Vocabulary:
     """Numbers for the words of each group, in the order in which a task meets them."""
 
     def __init__(self):
-        self.known: dict[bytes, int] = {}
-        self.words: list[bytes] = []
-        self.groups: list[bytes] = []
+        self.known: dict[bytes, int] = {}  # the group's number in four bytes, then the word
+        self.groups: list[str] = []
 
     def ids(self, words: pa.Array, row: np.ndarray, groups: pa.Array) -> np.ndarray:
         coded, group = words.dictionary_encode(), groups.dictionary_encode()
-        names = [x.encode() for x in group.dictionary.to_pylist()]
+        names = group.dictionary.to_pylist()
+        self.groups += [x for x in names if x not in self.groups]
         both = coded.indices.to_numpy().astype(np.int64) * len(names) + group.indices.to_numpy()[row]
         held = np.flatnonzero(np.bincount(both, minlength=1))
-        texts, place = coded.dictionary.to_pylist(), []
-        for w, g in zip((held // len(names)).tolist(), (held % len(names)).tolist(), strict=True):
-            text, name, new = texts[w], names[g], len(self.words)
-            found = self.known.setdefault(name + b" " + text, new)
-            if found == new:
-                self.words.append(text)
-                self.groups.append(name)
-            place.append(found)
+        marks = pa.array([self.groups.index(x).to_bytes(4, "little") for x in names], pa.large_binary())
+        keys = pc.binary_join_element_wise(marks.take(pa.array(held % len(names))), coded.dictionary.take(pa.array(held // len(names))), pa.scalar(b"", pa.large_binary()))
+        known = self.known
         numbers = np.zeros(int(held[-1]) + 1 if len(held) else 0, np.int64)
-        numbers[held] = place
+        numbers[held] = [known.setdefault(key, len(known)) for key in keys.to_pylist()]
         return numbers[both]
 
+    def texts(self) -> tuple[pa.Array, pa.Array]:
+        """Each number's word and group."""
+        group = np.frombuffer(b"".join(k[:4] for k in self.known), "<u4")
+        return pa.array([k[4:] for k in self.known], pa.large_binary()), pa.array(self.groups, pa.string()).take(pa.array(group))
+
 
 def _windows(hashes: np.ndarray, piece: np.ndarray, n: int, frequent: np.ndarray | None) -> np.ndarray:
     """Where phrases of ``n`` words start that may be frequent."""
@@ -123,16 +123,16 @@ def _runs(batches, n: int, frequent: np.ndarray | None):
     trie, vocabulary = PhraseTrie(MOST_PHRASES), Vocabulary()
 
     def sorted_runs(everything: bool):
+        texts, groups = vocabulary.texts()
         for ids, counts in trie.spill(everything):
-            texts = pa.array(vocabulary.words, pa.large_binary())
             phrase = texts.take(pa.array(ids[:, 0]))
             for k in range(1, n):
                 phrase = pc.binary_join_element_wise(phrase, texts.take(pa.array(ids[:, k])), pa.scalar(b" ", pa.large_binary()))
-            group = pa.array(vocabulary.groups, pa.binary()).take(pa.array(ids[:, 0]))
+            group = groups.take(pa.array(ids[:, 0]))
             order = pc.sort_indices(phrase)
             for a in range(0, len(order), 1 << 16):
                 some = order.slice(a, 1 << 16)
-                yield record(lang=group.take(some).cast(pa.string()), phrase=phrase.take(some).cast(pa.large_string()), n_found=pa.array(counts).take(some))
+                yield record(lang=group.take(some), phrase=phrase.take(some).cast(pa.large_string()), n_found=pa.array(counts).take(some))
 
     for s in (s for b in batches for s in slices(b)):
         words, hashes, row, piece = words_of(s.column("text"), s.column("lang"))
@@ -146,7 +146,7 @@ def _runs(batches, n: int, frequent: np.ndarray | None):
         ids[some] = vocabulary.ids(words.take(pa.array(some)), row[some], s.column("lang"))
         phrases, counts = _tally(ids, at, n)
         trie.add(phrases.astype(">u4").view(f"V{4 * n}").reshape(-1).tolist(), counts.tolist())
-        full = len(vocabulary.words) > MOST_WORDS
+        full = len(vocabulary.known) > MOST_WORDS
         if full or trie.size > trie.most:
             yield from sorted_runs(full)
         if full:
