@@ -9,6 +9,7 @@ from shelfwise.functions.calendar import (
     season_col,
     to_instant,
     upcoming_season,
+    utc_date,
 )
 from shelfwise.functions.exact import dec_lit, money, price_dec, round_ratio
 from shelfwise.functions.frames import bounded, rule_list, top_k
@@ -29,4 +30,5 @@ __all__ = [
     "to_instant",
     "top_k",
     "upcoming_season",
+    "utc_date",
 ]

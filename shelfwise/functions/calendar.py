@@ -71,6 +71,11 @@ class Clock:
         return self.day - _dt.timedelta(days=days)
 
 
+def utc_date(instant: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_add(F.lit(_dt.date(1970, 1, 1)), F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
+
+
 def season_of_month(month: int, calendar=SEASON_BY_MONTH) -> str:
     return calendar[month - 1]
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.functions import SNAPSHOT_AS_OF
-from shelfwise.operators import demand, expiry, integrity, planning, prepare, procurement, seasonal, stock
+from shelfwise.operators import backtest, demand, expiry, integrity, matching, patterns, planning, prepare, procurement, seasonal, sourcing, stock
 from shelfwise.plans import deliveries, load, reports
 from shelfwise.session import work_dir
 from shelfwise.sources import csv as csv_io
@@ -208,6 +208,54 @@ def season_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return planning.season_demand_forecast(read_table(spark, root, SALES))
 
 
+def supplier_cover(spark: SparkSession, root: str) -> DataFrame:
+    med, inv, sup = _t(spark, root, "medicines", "inventory", "supplier_offers")
+    return sourcing.supplier_cover(med, inv, sup)
+
+
+# Demand patterns ----------------------------------------------------------------------------
+
+
+def lead_time_stock_levels(spark: SparkSession, root: str, as_of=SNAPSHOT_AS_OF, percent: int = 95) -> DataFrame:
+    med, sup, sales, inv = _t(spark, root, "medicines", "supplier_offers", SALES, "inventory")
+    return patterns.lead_time_stock_levels(med, sup, sales, inv, as_of, percent)
+
+
+def intermittent_demand(spark: SparkSession, root: str, as_of=SNAPSHOT_AS_OF, alpha: float = 0.1) -> DataFrame:
+    return patterns.intermittent_demand(read_table(spark, root, SALES), as_of, alpha)
+
+
+def late_sales_estimate(spark: SparkSession, root: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    return patterns.late_sales_estimate(read_table(spark, root, SALES), as_of)
+
+
+def demand_shifts(spark: SparkSession, root: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    return patterns.demand_shifts(read_table(spark, root, SALES), as_of)
+
+
+def silent_periods(spark: SparkSession, root: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    return patterns.silent_periods(read_table(spark, root, SALES), as_of)
+
+
+def season_profiles(spark: SparkSession, root: str, as_of=SNAPSHOT_AS_OF, groups: int = 5) -> DataFrame:
+    return patterns.season_profiles(read_table(spark, root, SALES), as_of, groups)
+
+
+def abc_classes(spark: SparkSession, root: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    med, sales = _t(spark, root, "medicines", SALES)
+    return patterns.abc_classes(med, sales, as_of)
+
+
+def reorder_backtest(spark: SparkSession, root: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
+    med, inv, sup, sales = _t(spark, root, "medicines", "inventory", "supplier_offers", SALES)
+    return backtest.reorder_backtest(med, inv, sup, sales, as_of)
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    sales, med = _t(spark, root, SALES, "medicines")
+    return patterns.sales_cube(sales, med)
+
+
 # Integrity ----------------------------------------------------------------------------------
 
 
@@ -251,6 +299,11 @@ def normalize_catalog(spark: SparkSession, root: str) -> DataFrame:
     return prepare.normalize_catalog(read_table(spark, root, "catalog_feed"))
 
 
+def feed_matches(spark: SparkSession, root: str, max_distance: int = 2) -> DataFrame:
+    feed, med = _t(spark, root, "catalog_feed", "medicines")
+    return matching.feed_matches(feed, med, max_distance)
+
+
 def catalog_feed_violations(spark: SparkSession, root: str) -> DataFrame:
     return prepare.catalog_feed_violations(read_table(spark, root, "catalog_feed"))
 
@@ -335,6 +388,13 @@ def stream_sales_ingest(spark: SparkSession, root: str, work: str | None = None)
     return sales_stream.read_ingested(spark, f"{work}/sales")
 
 
+def stream_unique_sales(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stream the sales log into a table that holds every sale once and return that table."""
+    work = work or work_dir(spark, "unique-sales")
+    sales_stream.start_unique_sales(spark, _log_path(root), f"{work}/sales", f"{work}/_checkpoint")
+    return sales_stream.read_ingested(spark, f"{work}/sales")
+
+
 def stream_sales_quarantine(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the sales log through validation and return the quarantine."""
     work = work or work_dir(spark, "sales-quarantine")

@@ -186,8 +186,8 @@ def purchase_orders(
     quantity = (v * F.col("lead_time_days") + v * F.lit(float(safety_days))).cast("long")
     lines = rows.withColumn("order_quantity", quantity).where("order_quantity >= 1")
     lines = lines.withColumn("_cost", (F.col("order_quantity") * price_dec("unit_cost")).cast("decimal(38,4)"))
-    totals = lines.groupBy("supplier_name").agg(money(F.sum("_cost")).alias("supplier_total"))
-    return lines.join(totals, "supplier_name").select(
+    totals = lines.groupBy(F.col("supplier_name").alias("_name")).agg(money(F.sum("_cost")).alias("supplier_total"))
+    return lines.join(totals, F.col("supplier_name").eqNullSafe(F.col("_name"))).select(
         "medicine_id", "name", "supplier_id", "supplier_name", "lead_time_days", "unit_cost", "order_quantity",
         money(F.col("_cost")).alias("line_cost"), "supplier_total",
     )

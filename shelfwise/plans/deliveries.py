@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions import rule_list, season_col
+from shelfwise.functions import rule_list, season_col, utc_date
 from shelfwise.operators.integrity import TABLE_RULES
 from shelfwise.operators.prepare import normalize_catalog
 from shelfwise.schemas import CHILD_TABLES, PRIMARY_KEYS, SALES_TRANSACTIONS, STORED_TABLES
@@ -21,7 +21,7 @@ from shelfwise.sources.tables import read_table, table_path, write_tables
 
 
 def append_deliveries(spark: SparkSession, sales: DataFrame, root: str) -> DataFrame:
-    """Append ``sales`` to the sales table at ``root``, one calendar month of ``recorded_at`` after another.
+    """Append ``sales`` to the sales table at ``root``, one calendar month (UTC) of ``recorded_at`` after another.
 
     A delivery is a folder of the stored table. All that are not yet stored are
     written beside it in one pass, then each is moved in whole, oldest first; the
@@ -33,7 +33,7 @@ def append_deliveries(spark: SparkSession, sales: DataFrame, root: str) -> DataF
     stored = folders(spark, table)
     if other := [name for name in stored if not name.startswith("delivery=")]:
         raise ValueError(f"{table!r} was not built from deliveries: it has a folder {other[0]!r}")
-    months = sales.withColumn("delivery", F.date_format("recorded_at", "yyyy-MM"))
+    months = sales.withColumn("delivery", F.date_format(utc_date("recorded_at"), "yyyy-MM"))
     new = months.where(~F.coalesce(F.col("delivery").isin([name.partition("=")[2] for name in stored]), F.lit(False)))
     staged = f"{root.rstrip('/')}/_deliveries-{uuid.uuid4().hex[:12]}"
     new.hint("rebalance", "delivery").write.partitionBy("delivery").parquet(staged)

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions import to_instant
 from shelfwise.operators import demand, expiry, procurement, seasonal, stock
 from shelfwise.session import work_dir
 from shelfwise.sources.csv import export_csv, read_export
@@ -87,7 +88,7 @@ def run_reports(
     stages overlap. Returns (report, n_rows), counted from the exports as read
     back.
     """
-    frames = report_frames(spark, tables, as_of, names)
+    frames = report_frames(spark, tables, to_instant(as_of), names)  # one instant for all reports
 
     def export(item):
         name, df = item

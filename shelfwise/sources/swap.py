@@ -3,8 +3,9 @@
 New tables are first written in full to a staging folder beside the old ones.
 Renaming that folder is the decision: before it nothing has changed, after it the
 tables are moved into place, and a stop in between is completed by the next write
-or by :func:`finish_swaps`. The tables replaced stay in a ``_replaced-...`` folder
-under the root, for the owner to remove.
+or by :func:`finish_swaps`; until then readers find the new tables through
+:func:`current_path`. The tables replaced go to a folder ``<root>.replaced-...``
+beside the root, for the owner to remove.
 """
 
 from __future__ import annotations
@@ -34,24 +35,40 @@ def _move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def finish_swaps(spark: SparkSession, root: str) -> None:
-    """Complete any swap under ``root`` that was decided but stopped half-way."""
-    at, fs = _files(spark, root.rstrip("/"))
-    if not fs.exists(at):
-        return
-    for status in fs.listStatus(at):
-        ready = status.getPath()
-        if not ready.getName().startswith("_ready-"):
-            continue
+def _decided(spark: SparkSession, root: str) -> list:
+    """Folders of swaps under ``root`` that were decided but are not complete."""
+    at, fs = _files(spark, root)
+    return [x.getPath() for x in fs.listStatus(at) if x.getPath().getName().startswith("_ready-")] if fs.exists(at) else []
+
+
+def current_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where the table file ``name`` of ``root`` is: in its place or, after a swap that stopped half-way, still waiting to be moved there."""
+    for ready in _decided(spark, root):
+        if exists(spark, f"{ready}/{name}"):
+            return f"{ready}/{name}"
+    return f"{root.rstrip('/')}/{name}"
+
+
+def finish_swaps(spark: SparkSession, root: str, made: str | None = None) -> None:
+    """Complete any swap under ``root`` that was decided but stopped half-way.
+
+    ``made`` names the swap that the calling run itself prepared; its emptied folder is removed.
+    """
+    at, fs = _files(spark, root)
+    for ready in _decided(spark, root):
+        run = ready.getName().removeprefix("_ready-")
+        whole = fs.makeQualified(at)
+        aside = f"{whole}.replaced-{run}" if whole.getParent() else f"{whole}_replaced-{run}"
         for table in fs.listStatus(ready):
             name = table.getPath().getName()
-            if name == "old":
-                continue
             target = f"{root.rstrip('/')}/{name}"
             if exists(spark, target):
-                _move(spark, target, f"{ready}/old/{name}")
+                _move(spark, target, f"{aside}/{name}")
             _move(spark, f"{ready}/{name}", target)
-        _move(spark, str(ready), f"{root.rstrip('/')}/_replaced-{ready.getName().removeprefix('_ready-')}")
+        if run == made:
+            fs.delete(ready, False)
+        else:
+            _move(spark, str(ready), f"{aside}/_swap")
 
 
 def replace_tables(spark: SparkSession, root: str, writers: dict[str, Callable[[str], None]]) -> None:
@@ -62,7 +79,7 @@ def replace_tables(spark: SparkSession, root: str, writers: dict[str, Callable[[
     for name, write in writers.items():
         write(f"{root}/_staged-{run}/{name}")
     _move(spark, f"{root}/_staged-{run}", f"{root}/_ready-{run}")
-    finish_swaps(spark, root)
+    finish_swaps(spark, root, run)
 
 
 def folders(spark: SparkSession, path: str) -> list[str]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shelfwise import schemas
-from shelfwise.sources.swap import replace_tables
+from shelfwise.sources.swap import current_path, replace_tables
 
 
 def table_path(root: str, name: str) -> str:
@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     column (Spark would otherwise list the partition column last).
     """
     schema = schemas.ALL_TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(current_path(spark, root, f"{name}.parquet")).select(*schema.fieldNames())
 
 
 def read_tables(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:

@@ -4,7 +4,8 @@ Every job reads the log folder (or a single log file) as a file stream with
 the declared schema, records its progress in a checkpoint folder, and writes
 output that a restart can neither lose nor double:
 
-* ingest uses the file sink, whose commit log makes appends exactly once;
+* ingest uses the file sink, whose commit log makes appends exactly once; it can
+  also drop copies of sales stored before;
 * quarantine and the running totals write each micro-batch into its own
   ``batch_id`` folder, so a batch that is replayed after a crash replaces its
   own earlier output;
@@ -33,6 +34,10 @@ MERGED = "_merged"  # Spark passes over folders of such names when it reads the
 MERGE_EVERY = 20
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _file_system(spark: SparkSession, path: str):
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -98,6 +103,29 @@ def start_sales_ingest(
     return _finish(writer.start(table), available_now)
 
 
+def start_unique_sales(
+    spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+) -> StreamingQuery:
+    """Append every sale of the stream to the Parquet table at ``table`` once, however late a copy of it arrives.
+
+    Rows with one transaction_id are copies, and the first to arrive is stored; within one
+    micro-batch that is any of them. All ids seen are kept as the stream's state, without a watermark
+    that would forget old ones. The state is held in RocksDB on the executors' disks and saved in
+    ``checkpoint``, so it needs no memory in proportion to the log.
+    """
+    stream = read_sales_stream(spark, source, max_files_per_trigger).dropDuplicates(["transaction_id"])
+    writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.start(table)  # takes over the session's settings
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+    return _finish(query, available_now)
+
+
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """The ingested sales table; only files committed by the stream are read."""
     return spark.read.schema(schemas.SALES_TRANSACTIONS).parquet(table)
@@ -248,6 +276,12 @@ SELECT transaction_id, medicine_id, quantity_sold, sale_date, season,
 FROM sales_transactions
 """
 
+STREAM_UNIQUE_SALES_SQL = """
+SELECT DISTINCT transaction_id, medicine_id, quantity_sold, sale_date, season,
+       recorded_at AT TIME ZONE 'UTC' AS recorded_at
+FROM sales_transactions
+"""
+
 STREAM_SALES_QUARANTINE_SQL = """
 SELECT transaction_id, medicine_id, rules FROM (
     SELECT transaction_id, medicine_id, list_sort(list_distinct(list_filter([

@@ -122,3 +122,32 @@ def test_repaired_tables_pass_the_reload_and_need_no_further_repair(spark, scrat
     again = {r[0]: tuple(r[1:]) for r in deliveries.repair_tables(spark, repaired, f"{scratch}/twice").collect()}
     assert again == {name: (r[3], 0, 0, r[3], 0) for name, r in first.items()}
     assert all(r["written"] for r in load.reload_tables(spark, repaired, f"{scratch}/loaded").collect())
+
+
+def test_delivery_months_do_not_follow_the_session_time_zone(spark, scratch):
+    at = dt.datetime(2026, 1, 1, 2, tzinfo=dt.timezone.utc)
+    sales = spark.createDataFrame([(1, 1, 1, at.date(), "Winter", at)], schemas.SALES_TRANSACTIONS)
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert [tuple(r) for r in deliveries.append_deliveries(spark, sales, scratch).collect()] == [("2026-01", 0, 1, 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_purchase_orders_take_the_cheapest_valid_offer(spark):
+    med = b.medicines(spark, [(1, "a", 1.0, False), (2, "b", 1.0, False), (3, "gone", 1.0, True), (4, "full", 1.0, False), (5, "no offer", 1.0, False)])
+    inv = b.inventory(spark, [(k, k, 5 if k != 4 else 90, 50, "2026-09-01") for k in range(1, 6)] + [(9, 1, 0, 9, "2026-09-01", "S")])
+    sup = b.offers(spark, [(1, "S", 1, 3, 2.5), (2, "T", 1, 3, 2.5), (3, "T", 1, 2, -1.0), (4, None, 2, 13, 0.1), (5, "S", 2, 1, 0.2), (6, "S", 3, 1, 1.0), (7, "S", 4, 1, 1.0)])
+    sales = b.sales(spark, [(k, 365, "2026-01-05") for k in range(1, 6)])
+    got = sorted(tuple(r) for r in planning.purchase_orders(med, inv, sales, sup).collect())
+    assert got == [(1, "a", 1, "S", 3, 2.5, 10, 25.0, 25.0), (2, "b", 4, None, 13, 0.1, 20, 2.0, 2.0)]
+
+
+def test_substitutes_are_the_cheapest_in_stock_with_the_same_ingredients(spark):
+    row = lambda id_, price, gone=False, pack="strip", one="X (5mg)", two=None: (id_, f"m{id_}", price, gone, "A", "allo", pack, one, two)
+    med = spark.createDataFrame(
+        [row(1, 9.0), row(2, 3.0), row(3, 2.0), row(4, 1.0, gone=True), row(5, 1.0, pack="bottle"), row(6, 1.0, one="Y (5mg)"), row(7, 1.0, two="Z")], schemas.MEDICINES,
+    )
+    inv = b.inventory(spark, [(k, k, 0 if k == 1 else 7, 5, "2026-09-01") for k in (1, 2, 3, 4, 5, 6, 7)])
+    got = {r["medicine_id"]: r for r in planning.stock_substitutes(inv, med, AS_OF).collect()}
+    assert set(got) == {1} and 3 in tuple(got[1])

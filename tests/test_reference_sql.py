@@ -14,7 +14,7 @@ import duckdb
 import pytest
 
 from shelfwise import jobs
-from shelfwise.operators import demand, expiry, integrity, planning, prepare, procurement, seasonal, stock
+from shelfwise.operators import demand, expiry, integrity, matching, patterns, planning, prepare, procurement, seasonal, stock
 from shelfwise.plans import deliveries, load, reports
 from shelfwise.sources import tables
 from shelfwise.streaming import sales_stream
@@ -67,6 +67,13 @@ CASES = {
     "stock_transfers": (jobs.stock_transfers, planning.STOCK_TRANSFERS_SQL, False),
     "stock_substitutes": (jobs.stock_substitutes, planning.STOCK_SUBSTITUTES_SQL, False),
     "purchase_orders": (jobs.purchase_orders, planning.PURCHASE_ORDERS_SQL, False),
+    "lead_time_stock_levels": (jobs.lead_time_stock_levels, patterns.LEAD_TIME_STOCK_LEVELS_SQL, False),
+    "late_sales_estimate": (jobs.late_sales_estimate, patterns.LATE_SALES_ESTIMATE_SQL, False),
+    "silent_periods": (jobs.silent_periods, patterns.SILENT_PERIODS_SQL, False),
+    "sales_cube": (jobs.sales_cube, patterns.SALES_CUBE_SQL, False),
+    "abc_classes": (jobs.abc_classes, patterns.ABC_CLASSES_SQL, False),
+    "feed_matches": (jobs.feed_matches, matching.FEED_MATCHES_SQL, False),
+    "stream_unique_sales": (jobs.stream_unique_sales, sales_stream.STREAM_UNIQUE_SALES_SQL, False),
     "append_sales_deliveries": (jobs.append_sales_deliveries, deliveries.APPEND_DELIVERIES_SQL, False),
     "repair_tables": (jobs.repair_tables, deliveries.REPAIR_TABLES_SQL, False),
     "cascade_delete": (jobs.cascade_delete, load.CASCADE_DELETE_SQL, False),
@@ -84,7 +91,10 @@ CASES = {
 
 # Jobs that write files are compared on one table set only, to keep the suite quick.
 WRITERS = {"append_sales_deliveries", "repair_tables", "cascade_delete", "load_catalog_csv", "reload_tables", "run_reports", "export_report_csv",
-           "stream_sales_ingest", "stream_sales_quarantine", "stream_daily_sku_sales", "stream_monthly_sales_by_season"}
+           "stream_unique_sales", "stream_sales_ingest", "stream_sales_quarantine", "stream_daily_sku_sales", "stream_monthly_sales_by_season"}
+
+# Results of powers and divisions that are not rounded may differ in the last digits.
+UNROUNDED = {"late_sales_estimate", "silent_periods"}
 
 
 def _norm(value):
@@ -114,6 +124,8 @@ def test_job_matches_reference_sql(spark, table_set, name):
     job, sql, ordered = CASES[name]
     got = [tuple(_norm(v) for v in r) for r in job(spark, root).collect()]
     want = [tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall()]
+    if name in UNROUNDED:
+        got, want = ([tuple(float(f"{v:.12g}") if isinstance(v, float) else v for v in r) for r in rows] for rows in (got, want))
     assert Counter(got) == Counter(want)
     if ordered:
         assert got == want

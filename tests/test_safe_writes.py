@@ -20,6 +20,7 @@ from shelfwise.plans import load
 from shelfwise.sources import read_catalog_csv, read_table, read_tables, write_table
 from shelfwise.sources import swap
 from shelfwise.sources.csv import plain_number
+from shelfwise.sources.tables import write_tables
 from shelfwise.streaming import sales_stream
 import builders as b
 
@@ -59,8 +60,40 @@ def test_a_swap_stopped_between_two_tables_is_completed(spark, scratch, monkeypa
     with pytest.raises(KeyboardInterrupt):
         load.reload_tables(spark, four(spark, 2), scratch)
     monkeypatch.setattr(swap, "_move", move)
+    assert set(sizes(spark, scratch).values()) == {2}  # readers already find all the new tables
     swap.finish_swaps(spark, scratch)
     assert set(sizes(spark, scratch).values()) == {2}
+    assert sorted(os.listdir(scratch)) == sorted(f"{n}.parquet" for n in schemas.STORED_TABLES)
+
+
+def test_a_loaded_root_holds_the_four_tables_only(spark, scratch):
+    root = f"{scratch}/tables"
+    for n in (3, 2):
+        load.reload_tables(spark, four(spark, n), root)
+        assert sorted(os.listdir(root)) == sorted(f"{name}.parquet" for name in schemas.STORED_TABLES)
+        assert set(sizes(spark, root).values()) == {n}
+    (aside,) = [x for x in os.listdir(scratch) if x != "tables"]
+    assert aside.startswith("tables.replaced-") and read_table(spark, f"{scratch}/{aside}", "medicines").count() == 3
+
+
+def test_a_stop_at_any_move_leaves_readable_tables(spark, scratch, monkeypatch):
+    move, root, names = swap._move, f"{scratch}/tables", ("medicines", "inventory")
+    stored = lambda n: {name: four(spark, n)[name] for name in names}
+    for stop in range(1, 6):
+        write_tables(stored(3), root)
+        moves = []
+
+        def stopping(spark_, source, target):
+            moves.append(target)
+            if len(moves) == stop:
+                raise KeyboardInterrupt
+            move(spark_, source, target)
+
+        monkeypatch.setattr(swap, "_move", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            write_tables(stored(2), root)
+        monkeypatch.setattr(swap, "_move", move)
+        assert {df.count() for df in read_tables(spark, root, names).values()} == {3 if stop == 1 else 2}
 
 
 def test_reload_in_place_through_a_relative_path(spark, scratch):

@@ -61,6 +61,24 @@ def test_ingest_is_exactly_once_across_restarts(spark, scratch):
     assert got == Counter(tuple(r) for r in everything.collect())
 
 
+def test_every_sale_is_stored_once_however_late_its_copy(spark, scratch):
+    parts, everything = _split(spark)
+    folder, table, ck = (os.path.join(scratch, x) for x in ("log", "sales", "ck"))
+    os.makedirs(folder)
+    run = lambda: sales_stream.start_unique_sales(spark, folder, table, ck, max_files_per_trigger=1)
+    _append_file(spark, folder, parts[0].unionByName(parts[0].where("transaction_id < 4")), 1)
+    run()
+    _append_file(spark, folder, parts[1], 2)
+    _append_file(spark, folder, parts[2], 3)  # holds a copy of a sale stored in the first run
+    run()
+    _drop_last_commit(ck)
+    run()
+    _append_file(spark, folder, everything, 4)  # the whole log again
+    run()
+    got = Counter(tuple(r) for r in sales_stream.read_ingested(spark, table).collect())
+    assert got == Counter(set(tuple(r) for r in everything.collect()))
+
+
 def test_quarantine_splits_each_row_once(spark, scratch):
     parts, everything = _split(spark)
     med = medicines(spark, [(1, "A", 1.0, False), (2, "B", 1.0, False), (3, "C", 1.0, False)])
