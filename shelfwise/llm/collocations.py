@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.groups import stored
 from shelfwise.llm.near_duplicates import powers
 from shelfwise.llm.phrase_trie import PhraseTrie
-from shelfwise.llm.textbytes import flat, record, slices
+from shelfwise.llm.textbytes import flat, items, record, slices
 
 MOST_PHRASES = 1_000_000  # entries of a task's trie, some 150 MB
 MOST_WORDS = 500_000  # distinct words a task knows at a time
@@ -86,7 +86,7 @@ class Vocabulary:
         keys = pc.binary_join_element_wise(marks.take(pa.array(held % len(names))), coded.dictionary.take(pa.array(held // len(names))), pa.scalar(b"", pa.large_binary()))
         known = self.known
         numbers = np.zeros(int(held[-1]) + 1 if len(held) else 0, np.int64)
-        numbers[held] = [known.setdefault(key, len(known)) for key in keys.to_pylist()]
+        numbers[held] = [known.setdefault(key, len(known)) for key in items(keys)]
         return numbers[both]
 
     def texts(self) -> tuple[pa.Array, pa.Array]:
