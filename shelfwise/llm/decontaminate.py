@@ -1,8 +1,9 @@
 """Find and remove benchmark passages in training documents.
 
-The windows of all benchmark items are hashed into one small table. Hashes of a
-document's own windows are looked up in it, and every hit is then compared word
-by word. Only DataFrame expressions are used, so no text leaves the JVM.
+The windows of all benchmark items are hashed into one small table that every task
+holds. Hashes of a document's own windows are looked up in it, and every hit is
+compared word by word on the spot, so texts are read once and never shuffled. Only
+DataFrame expressions are used: no text leaves the JVM.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.groups import stored
 
 WINDOW = 10
-BROADCAST_WINDOWS = 1_000_000  # a larger benchmark is joined by a shuffle on the window hashes
+BROADCAST_WINDOWS = 1_000_000  # sent to the tasks at a time; a larger benchmark takes several passes
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -24,8 +25,9 @@ def words(text: Column) -> Column:
 
 
 def _windows(of: Column, n: Column) -> Column:
-    """(at, hash) of every run of ``n`` words, ``at`` counting from 1."""
-    return F.when(F.size(of) >= n, F.transform(F.sequence(F.lit(1), F.size(of) - n + 1), lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(of, i, n)).alias("hash"))))
+    """(at, n, hash) of every run of ``n`` words, ``at`` counting from 1."""
+    place = lambda i: F.struct(i.alias("at"), n.alias("n"), F.xxhash64(F.slice(of, i, n)).alias("hash"))
+    return F.when(F.size(of) >= n, F.transform(F.sequence(F.lit(1), F.size(of) - n + 1), place)).otherwise(F.array().cast("array<struct<at: int, n: int, hash: bigint>>"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -40,28 +42,29 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     items = benchmark.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") > 0)
     items = items.withColumn("n", F.least(F.size("words"), F.lit(window)))
     items = items.select("item_id", "words", "n", F.explode(_windows(F.col("words"), F.col("n"))).alias("w"))
-    known = stored(items.select("w.hash", "n", "item_id", F.slice("words", F.col("w.at"), F.col("n")).alias("window")).distinct(), "benchmark-windows")
+    known = stored(items.select("w.hash", "w.n", "item_id", F.slice("words", F.col("w.at"), F.col("w.n")).alias("window")).distinct(), "benchmark-windows")
     lengths = [x["n"] for x in known.select("n").distinct().collect()]  # at most ``window`` values
-    spread = docs.select("doc_id", words(F.col("text")).alias("words"))
+    passes = max(1, -(-known.count() // BROADCAST_WINDOWS))
+    # a document's row is known by its id and text; the mark keeps those without any hit
+    mark = F.array(F.struct(F.lit(0).alias("at"), F.lit(0).alias("n"), F.lit(0).cast("long").alias("hash")))
+    spread = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words"))
     found = None
-    for n in lengths:
-        of_n = known.where(F.col("n") == n)
-        of_n = F.broadcast(of_n) if known.count() <= BROADCAST_WINDOWS else of_n
-        hits = spread.select("doc_id", F.explode(_windows(F.col("words"), F.lit(n))).alias("w")).select("doc_id", "w.at", "w.hash").join(of_n, "hash")
-        found = hits if found is None else found.unionByName(hits)
-    out = docs.select("doc_id", words(F.col("text")).alias("words"))
-    if found is None:
-        out = out.withColumn("maybe", F.array().cast(f"array<struct<at: int, n: int, item_id: {benchmark.schema['item_id'].dataType.simpleString()}, window: array<string>>>"))
-    else:
-        by_doc = stored(found.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("at", "n", "item_id", "window")).alias("maybe")), "benchmark-hits")
-        out = out.join(by_doc.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id")
-    sure = F.filter(F.coalesce("maybe", F.array()), lambda x: F.slice("words", x["at"], x["n"]) == x["window"])
-    out = out.select("doc_id", F.size("words").cast("long").alias("n_words"), F.transform(sure, lambda x: F.struct(x["at"].alias("at"), x["n"].alias("n"), x["item_id"].alias("item_id"))).alias("hits"))
+    for k in range(passes):
+        some = known.where(F.pmod("hash", F.lit(passes)) == k)
+        windows = F.concat(*[_windows(F.col("words"), F.lit(n)) for n in lengths], *([] if k else [mark]))
+        looked_up = spread.select("doc_id", "text_hash", "words", F.explode(windows).alias("w")).select("doc_id", "text_hash", "words", "w.*")
+        looked_up = looked_up.join(F.broadcast(some), ["hash", "n"], "left")
+        sure = (F.col("at") == 0) | (F.slice("words", F.greatest("at", F.lit(1)), F.col("n")) == F.col("window"))
+        hit = F.when(F.col("at") > 0, F.struct("at", "n", "item_id"))
+        part = looked_up.where(sure).select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"), hit.alias("hit"))
+        found = part if found is None else found.unionByName(part)
+    rows = found.groupBy("doc_id", "text_hash", "n_words").agg(F.count(F.when(F.col("hit").isNull(), 1)).alias("n_rows"), F.collect_set("hit").alias("hits"))
+    out = rows.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n_rows")))).select("doc_id", "n_words", "hits")
     covered = F.array_distinct(F.flatten(F.transform("hits", lambda x: F.sequence(x["at"], x["at"] + x["n"] - 1))))
     return out.select("doc_id", "n_words", "hits", F.size(covered).cast("long").alias("n_hit"), F.array_distinct(F.transform("hits", lambda x: x["item_id"])).alias("items"))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without the documents that hold a benchmark window; rows with a null doc_id are judged together."""
-    dirty = contamination(docs, benchmark, window).where("n_hit > 0").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(dirty, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    dirty = contamination(docs, benchmark, window).where("n_hit > 0").select("doc_id").distinct()
+    return docs.alias("kept").join(dirty.alias("dirty"), F.expr("kept.doc_id <=> dirty.doc_id"), "left_anti")
