@@ -78,6 +78,14 @@ def ngrams(texts: pa.Array, n: int = NGRAM) -> tuple[np.ndarray, np.ndarray]:
     return _mixed(out), np.concatenate([[0], np.cumsum(grams)])
 
 
+def _keys(grams: np.ndarray, at: np.ndarray) -> pa.Array:
+    """A 128-bit key of each text's n-grams; zero for none."""
+    key, some = np.zeros((len(at) - 1, 2), np.uint64), np.flatnonzero(np.diff(at))
+    if len(some):
+        key[some, 0], key[some, 1] = np.add.reduceat(_mixed(grams), at[some]), np.add.reduceat(_mixed(grams ^ np.uint64(BASE)), at[some])
+    return binary_column(key.reshape(-1), np.arange(len(at)) * 2)
+
+
 def _signed(batches, bands: int, rows: int):
     """doc_id, a 128-bit key of the n-grams, their number and the band hashes, for every text."""
     rng = np.random.default_rng(7)
@@ -87,24 +95,23 @@ def _signed(batches, bands: int, rows: int):
         for s in slices(batch, limit=SLICE):
             grams, at = ngrams(s.column("text"))
             some = np.flatnonzero(np.diff(at))
-            key, hashes = np.zeros((s.num_rows, 2), np.uint64), np.zeros((s.num_rows, bands), np.uint64)
+            hashes = np.zeros((s.num_rows, bands), np.uint64)
             if len(some):
-                key[some, 0], key[some, 1] = np.add.reduceat(_mixed(grams), at[some]), np.add.reduceat(_mixed(grams ^ np.uint64(BASE)), at[some])
                 short = (grams >> np.uint64(32)).astype(np.uint32)
                 for k in range(bands * rows):
                     least = np.minimum.reduceat(short * factors[k] + shifts[k], at[some])
                     hashes[some, k // rows] = _mixed(hashes[some, k // rows] + least + np.uint64(k + 1))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(s.num_rows + 1) * bands, pa.int32()), pa.array(hashes.reshape(-1).view(np.int64)))
-            yield record(doc_id=s.column("doc_id"), copy=binary_column(key.reshape(-1), np.arange(s.num_rows + 1) * 2), n=np.diff(at), bands=lists)
+            yield record(doc_id=s.column("doc_id"), copy=_keys(grams, at), n=np.diff(at), bands=lists)
 
 
 def _sets(batches):
-    """The sorted distinct n-grams of every text."""
+    """The key and the sorted distinct n-grams of every text."""
     for batch in batches:
         for s in slices(batch, limit=SLICE):
             grams, at = ngrams(s.column("text"))
             sets = [np.unique(grams[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
-            yield record(rep=s.column("doc_id"), grams=binary_column(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(x) for x in sets])])))
+            yield record(copy=_keys(grams, at), grams=binary_column(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(x) for x in sets])])))
 
 
 def similar(sets: list[np.ndarray], least: float) -> np.ndarray:
@@ -153,14 +160,14 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     probability ``recall``, closer ones almost surely. Returns doc_id, class_id (the
     smallest doc_id connected to the document by links) and n_links (other
     documents linked to it, copies included). Texts without words (null, empty)
-    link to nothing, nor do rows with a null doc_id; rows that repeat a doc_id count
-    as copies.
+    link to nothing. Rows count each by their own text, also if they share a doc_id or
+    have none; a class of rows without any doc_id has a null class_id.
     """
     bands, rows = bands_for(similarity, recall)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(texts.mapInArrow(lambda b: _signed(b, bands, rows), "doc_id long, copy binary, n long, bands array<long>"), "signatures")
-    copies = signed.where("n > 0").groupBy("copy").agg(F.min("doc_id").alias("rep"), F.count("*").alias("n_copies"), F.first("n").alias("n"), F.first("bands").alias("bands"))
-    copies = stored(copies, "copies")
+    copies = signed.where("n > 0").groupBy("copy").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"), F.first("n").alias("n"), F.first("bands").alias("bands"))
+    copies = stored(copies.withColumn("rep", F.monotonically_increasing_id()), "copies")  # written, so the numbers stay
     members = copies.select("rep", "n", F.posexplode("bands").alias("band", "bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("n").alias("grams"), F.min("band").alias("band"), F.bit_xor(F.xxhash64("rep")).alias("who")).where("size > 1")
     # tight groups meet in many bands; of buckets with the same members, the first band's is enough
@@ -168,9 +175,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     blocks = F.greatest(F.ceil(F.col("size") / BLOCK_TEXTS), F.ceil(F.col("grams") / BLOCK_NGRAMS)).cast("int")
     met = attach(stored(members.select("rep", "bucket"), "members"), buckets.select("bucket", "band", "size", blocks.alias("blocks")), "bucket", "size").where("size is not null")
     met = stored(met.withColumn("block", F.pmod(F.xxhash64("rep"), "blocks").cast("int")), "meetings")
-    wanted = met.select("rep").distinct()
-    sets = texts.join(wanted.hint("shuffle_hash"), texts["doc_id"] == wanted["rep"], "left_semi").mapInArrow(_sets, "rep long, grams binary").dropDuplicates(["rep"])
-    facts = stored(copies.select("rep", "n_copies", "bands").join(sets, "rep"), "ngram-sets")
+    wanted = copies.join(met.select("rep").distinct(), "rep", "left_semi").select("copy", "first_id", "rep", "n_copies", "bands")
+    ids = wanted.select("first_id").distinct().hint("shuffle_hash")
+    # another text may have the same doc_id, so the sets find their place by the key of their text
+    sets = texts.join(ids, texts["doc_id"].eqNullSafe(ids["first_id"]), "left_semi").select("text").mapInArrow(_sets, "copy binary, grams binary").dropDuplicates(["copy"])
+    facts = stored(wanted.select("copy", "rep", "n_copies", "bands").join(sets, "copy").drop("copy"), "ngram-sets")
     pairs = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).join(facts, "rep")
     task = ["bucket", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
     tasks = pairs.groupBy(*task).agg(F.collect_list(F.struct("rep", "n_copies", "block", "bands", "grams")).alias("members"))  # bounded by two blocks
@@ -185,7 +194,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
 
     links = stored(tasks.mapInArrow(compare, "rep long, root long, n_links long"), "links")
     classes = components(links.select(F.col("rep").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "rep")
-    known = copies.select("copy", "rep", "n_copies").join(links.groupBy("rep").agg(F.sum("n_links").alias("n_links")), "rep", "left").join(classes, "rep", "left")
-    out = attach(signed.where("n > 0").select("doc_id", "copy"), stored(known, "classes"), "copy", "n_copies")
+    known = copies.select("copy", "rep", "first_id", "n_copies").join(links.groupBy("rep").agg(F.sum("n_links").alias("n_links")), "rep", "left").join(classes, "rep", "left")
+    known = stored(known.withColumn("root", F.coalesce("root", "rep")), "classes")
+    firsts = known.groupBy("root").agg(F.min("first_id").alias("class_id"), F.count("*").alias("n_texts"))
+    out = attach(signed.where("n > 0").select("doc_id", "copy"), stored(attach(known, stored(firsts, "firsts"), "root", "n_texts"), "classes"), "copy", "n_copies")
     alone = signed.where("n = 0").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
-    return out.select("doc_id", F.coalesce("root", "rep").alias("class_id"), (F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1).alias("n_links")).unionByName(alone)
+    return out.select("doc_id", "class_id", (F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1).alias("n_links")).unionByName(alone)
