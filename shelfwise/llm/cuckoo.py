@@ -23,6 +23,10 @@ class CuckooFilter:
         """Empty, with room for twice ``n`` keys."""
         return cls(np.zeros((1 << max(4, (2 * n // SLOTS).bit_length()), SLOTS), np.uint16))
 
+    def room_for(self, n: int) -> bool:
+        """Whether ``n`` more keys find places without many moves."""
+        return np.count_nonzero(self.table) + n <= 0.9 * self.table.size
+
     def _places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Fingerprints (never 0) and both buckets of an (n, 2) array of uint64."""
         print_ = (keys[:, 1] & np.uint64(0xFFFF)).astype(np.uint16)

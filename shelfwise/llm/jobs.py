@@ -56,11 +56,13 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
-    """Credentials, access keys and long hexadecimal strings in every document."""
+    """Credentials, keys and tokens in every document, with counts and a digest of those of the general kinds."""
     found = secret_scan.find_secrets(_table(spark, root, "documents"))
+    general = [rule.kind for rule in secret_scan.GENERAL_RULES]
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    spans = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"].isin(general))
+    return found.select("doc_id", *map(count, general), F.sha2(text(base), 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))
 
 
 def token_ids(spark: SparkSession, root: str, out: str | None = None, tokenizers: str | None = None) -> DataFrame:
@@ -73,10 +75,10 @@ def token_ids(spark: SparkSession, root: str, out: str | None = None, tokenizers
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Every page allowed or blocked by rule or by its host's reputation.
 
-    A page's outcome is the label stored under its id: bad if toxic or of low quality.
+    A page's outcome is the label stored under its id: bad if toxic or of low quality, by any of its labels.
     """
     bad = F.greatest(F.col("toxic"), 1 - F.col("quality")).alias("bad")
-    outcomes = _table(spark, root, "labels").select(F.col("doc_id").alias("page_id"), bad).dropDuplicates(["page_id"])
+    outcomes = _table(spark, root, "labels").select(F.col("doc_id").alias("page_id"), bad).groupBy("page_id").agg(F.max("bad").alias("bad"))
     return url_reputation.judge_urls(_table(spark, root, "pages"), outcomes)
 
 

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.cuckoo import CuckooFilter
 from shelfwise.llm.groups import attach, stored
-from shelfwise.llm.textbytes import map_slices, record
+from shelfwise.llm.textbytes import items, map_slices, record
 
-SHARDS = 64
-FILTER_BYTES = 64 << 20  # filters above this total are not sent to the tasks; all lines are then looked up
-FILTERS = "shard int, slots binary, stash array<binary>"
+SHARD_KEYS = 250_000  # repeated lines in each filter, about 1 MB
+FILTER_BYTES = 64 << 20  # filters sent to the tasks at a time
+FILTERS = "shard int, slots binary, stash array<binary>, full boolean"
 
 
 @dataclass
@@ -31,6 +31,7 @@ class LineIndex:
     holdings: DataFrame
     counts: DataFrame
     filters: DataFrame
+    shards: int
     min_docs: int
     min_chars: int
 
@@ -45,73 +46,140 @@ def line_keys(text: bytes, min_chars: int) -> list[bytes | None]:
     return out
 
 
-def _held(docs: DataFrame, min_chars: int, filters: dict[int, tuple] | None = None) -> DataFrame:
-    """(key, doc_id) once for each line of a document; with ``filters``, only lines they may hold."""
+def _held(docs: DataFrame, min_chars: int) -> DataFrame:
+    """(key, doc_id) once for each line of a document."""
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
-        loaded = {k: CuckooFilter.load(*f) for k, f in (filters or {}).items()}
         keys, owners = [], []
         for i, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
             own = set(line_keys(text or b"", min_chars)) - {None}
             keys += own
             owners += [i] * len(own)
-        if filters is not None and keys:
-            shards = np.frombuffer(b"".join(k[-1:] for k in keys), np.uint8) % SHARDS
-            maybe = np.zeros(len(keys), bool)
-            for shard in loaded:
-                at = np.flatnonzero(shards == shard)
-                if len(at):
-                    maybe[at] = loaded[shard].has([keys[i] for i in at])
-            keys, owners = [keys[i] for i in np.flatnonzero(maybe)], np.array(owners)[maybe]
         return record(key=pa.array(keys, pa.binary()), doc_id=batch.column("doc_id").take(pa.array(owners, pa.int64())))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return map_slices(docs.select("doc_id", "text"), find, f"key binary, doc_id {id_type}")
 
 
+def _shards_of(keys: list[bytes], shards: int) -> np.ndarray:
+    """The last four bytes of each key modulo the number of shards."""
+    return np.frombuffer(b"".join(k[12:] for k in keys), ">u4") % shards
+
+
+def _maybe_repeated(held: DataFrame, index: LineIndex) -> DataFrame:
+    """Those of the held lines that the filters know, with few others.
+
+    Filters go to the tasks in groups of bounded size, one pass over the keys for each group.
+    """
+    groups, size = [[]], 0
+    for x in index.filters.select("shard", (F.length("slots") + 64 * F.size("stash")).alias("n")).orderBy("shard").collect():  # one row for each filter
+        if groups[-1] and size + x["n"] > FILTER_BYTES:
+            groups.append([])
+            size = 0
+        groups[-1].append(x["shard"])
+        size += x["n"]
+    held = stored(held, "line-holdings") if len(groups) > 1 else held
+    out = held.where("false")
+    for group in groups:
+        if not group:
+            continue
+        filters = {x["shard"]: (bytes(x["slots"]), [bytes(k) for k in x["stash"]]) for x in index.filters.where(F.col("shard").between(group[0], group[-1])).collect()}
+        sent = held.sparkSession.sparkContext.broadcast(filters)
+
+        def known(batches, sent=sent, shards=index.shards):
+            loaded = {k: CuckooFilter.load(*f) for k, f in sent.value.items()}
+            for batch in batches:
+                keys = items(batch.column("key"))
+                if not keys:
+                    continue
+                shard, maybe = _shards_of(keys, shards), np.zeros(len(keys), bool)
+                for k in np.unique(shard).tolist():
+                    if k in loaded:
+                        at = np.flatnonzero(shard == k)
+                        maybe[at] = loaded[k].has([keys[i] for i in at])
+                yield batch.filter(pa.array(maybe))
+
+        out = out.unionByName(held.mapInArrow(known, held.schema))
+    return out
+
+
 def _count(holdings: DataFrame) -> DataFrame:
     return holdings.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last"))
 
 
-def _shard(key="key"):
-    """The last byte of a key modulo the number of shards."""
-    return F.conv(F.hex(F.substring(key, 16, 1)), 16, 10).cast("int") % SHARDS
+def _shard(shards: int):
+    return (F.conv(F.hex(F.substring("key", 13, 4)), 16, 10).cast("long") % shards).cast("int").alias("shard")
+
+
+def _shards_for(repeated: int) -> int:
+    return max(1, -(-repeated // SHARD_KEYS))
+
+
+def _row(shard: int, filter_: CuckooFilter, full: bool) -> pa.Table:
+    slots, stash = filter_.dump()
+    return pa.table({"shard": pa.array([shard], pa.int32()), "slots": pa.array([slots], pa.binary()), "stash": pa.array([stash], pa.list_(pa.binary())), "full": [full]})
 
 
-def _updated(filters: DataFrame, changes: DataFrame) -> DataFrame:
-    """Filters after ``changes``: (key, added), true for a line that reached the threshold and false for one that fell below."""
+def _built(keys: DataFrame, shards: int) -> DataFrame:
+    """New filters, one for each shard of the keys."""
+
+    def build(keys: pa.Table) -> pa.Table:
+        filter_ = CuckooFilter.for_keys(len(keys))
+        filter_.add(keys.column("key").to_pylist())
+        return _row(keys.column("shard")[0].as_py(), filter_, False)
+
+    return keys.select("key", _shard(shards)).groupBy("shard").applyInArrow(build, FILTERS)
+
+
+def _updated(filters: DataFrame, changes: DataFrame, shards: int) -> DataFrame:
+    """Filters after ``changes``: (key, added), true for a line that reached the threshold and false for one that fell below.
+
+    A filter without room for its changes is left as it is and marked as full.
+    """
 
     def apply(old: pa.Table, new: pa.Table) -> pa.Table:
+        shard = (old if len(old) else new).column("shard")[0].as_py()
+        filter_ = CuckooFilter.load(old.column("slots")[0].as_py(), old.column("stash")[0].as_py()) if len(old) else CuckooFilter.for_keys(0)
         keys, added = new.column("key").to_pylist(), new.column("added").to_pylist()
         coming = [k for k, a in zip(keys, added, strict=True) if a]
-        filter_ = CuckooFilter.load(old.column("slots")[0].as_py(), old.column("stash")[0].as_py()) if len(old) else CuckooFilter.for_keys(len(coming))
+        if not filter_.room_for(len(coming)):
+            return _row(shard, filter_, True)
         filter_.remove([k for k, a in zip(keys, added, strict=True) if not a])
         filter_.add(coming)
-        slots, stash = filter_.dump()
-        shard = (old if len(old) else new).column("shard")[0].as_py()
-        return pa.table({"shard": pa.array([shard], pa.int32()), "slots": pa.array([slots], pa.binary()), "stash": pa.array([stash], pa.list_(pa.binary()))})
+        return _row(shard, filter_, False)
 
-    return filters.groupBy("shard").cogroup(changes.withColumn("shard", _shard()).groupBy("shard")).applyInArrow(apply, FILTERS)
+    return filters.groupBy("shard").cogroup(changes.select("key", "added", _shard(shards)).groupBy("shard")).applyInArrow(apply, FILTERS)
 
 
 def build_index(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> LineIndex:
     """Index every line of at least ``min_chars`` characters; lines held by ``min_docs`` documents count as repeated."""
     holdings = stored(_held(docs, min_chars), "line-holdings")
     counts = stored(_count(holdings), "line-counts")
-    reached = counts.where(F.col("n_docs") >= min_docs).select("key", F.lit(True).alias("added"))
-    empty = docs.sparkSession.createDataFrame([], FILTERS)
-    return LineIndex(holdings, counts, stored(_updated(empty, reached), "line-filters"), min_docs, min_chars)
+    reached = counts.where(F.col("n_docs") >= min_docs).select("key")
+    shards = _shards_for(reached.count())
+    return LineIndex(holdings, counts, stored(_built(reached, shards), "line-filters"), shards, min_docs, min_chars)
 
 
 def _changed(index: LineIndex, holdings: DataFrame, touched: DataFrame) -> LineIndex:
-    """The index after ``holdings`` replaced the old ones; only lines in ``touched`` (distinct keys) are counted again."""
+    """The index after ``holdings`` replaced the old ones; only lines in ``touched`` (distinct keys) are counted again.
+
+    Filters take in the changes. One that is full is built anew from the exact counts, and so are
+    all when there are twice as many repeated lines as the shards are made for.
+    """
     holdings = stored(holdings, "line-holdings")
     fresh = _count(holdings.join(touched, "key", "left_semi"))
     counts = stored(index.counts.join(touched, "key", "left_anti").unionByName(fresh), "line-counts")
     repeated = lambda t, name: t.where(F.col("n_docs") >= index.min_docs).select("key", F.lit(True).alias(name))
-    moved = repeated(index.counts, "was").join(repeated(counts, "added"), "key", "full").where("was is null or added is null")
-    filters = stored(_updated(index.filters, moved.select("key", F.coalesce("added", F.lit(False)).alias("added"))), "line-filters")
-    return LineIndex(holdings, counts, filters, index.min_docs, index.min_chars)
+    reached, shards = repeated(counts, "added"), index.shards
+    if (wanted := _shards_for(reached.count())) > 2 * shards:
+        shards, filters = wanted, stored(_built(reached, wanted), "line-filters")
+    else:
+        moved = repeated(index.counts, "was").join(reached, "key", "full").where("was is null or added is null")
+        filters = stored(_updated(index.filters, moved.select("key", F.coalesce("added", F.lit(False)).alias("added")), shards), "line-filters")
+        full = filters.where("full").select("shard")
+        anew = _built(reached.withColumn("shard", _shard(shards)).join(full, "shard", "left_semi"), shards)
+        filters = stored(filters.where("not full").unionByName(anew), "line-filters")
+    return LineIndex(holdings, counts, filters, shards, index.min_docs, index.min_chars)
 
 
 def add_documents(index: LineIndex, docs: DataFrame) -> LineIndex:
@@ -135,9 +203,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     Null text counts as one empty line and comes back empty; documents stay even
     if no line does. Rows that repeat a doc_id count each and lose the same lines.
     """
-    size = index.filters.agg(F.sum(F.length("slots"))).first()[0] or 0
-    filters = {x["shard"]: (bytes(x["slots"]), [bytes(k) for k in x["stash"]]) for x in index.filters.collect()} if size <= FILTER_BYTES else None
-    maybe = stored(_held(docs, index.min_chars, filters), "line-candidates")
+    maybe = stored(_maybe_repeated(_held(docs, index.min_chars), index), "line-candidates")
     sizes = maybe.groupBy("key").agg(F.count("*").alias("n_held"))
     repeated = stored(sizes.join(index.counts.where(F.col("n_docs") >= index.min_docs), "key"), "repeated-lines")
     doomed = attach(maybe, repeated, "key", "n_held").where("doc_id <> last").groupBy("doc_id").agg(F.collect_set("key").alias("_doomed"))

@@ -39,12 +39,25 @@ class Rule:
 
 #: Assigned credentials, cloud access keys and long hexadecimal strings. The last two patterns hold their
 #: smallest length themselves: a run that is too short holds no longer one.
-RULES = (
+GENERAL_RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12, any_case=True),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 
+#: Formats that give themselves away by a fixed beginning: private keys, signed web tokens, keys and tokens of
+#: code hosts, chat services, clouds and payment services, and passwords inside addresses.
+PROVIDER_RULES = (
+    Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY(?: BLOCK)?-----"),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    Rule("code_host", r"(?:ghp_|gho_|ghu_|ghs_|ghr_)[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{60,}|glpat-[A-Za-z0-9_-]{20,}"),
+    Rule("chat", r"xox[abeprs]-[A-Za-z0-9-]{10,}"),
+    Rule("cloud", r"AIza[A-Za-z0-9_-]{35}"),
+    Rule("payment", r"(?:sk_live_|rk_live_|sk_test_)[A-Za-z0-9]{16,}"),
+    Rule("address", r"://[^\s:/?#@]{1,100}:([^\s:/?#@]{1,100})@", 1, 3),
+)
+RULES = GENERAL_RULES + PROVIDER_RULES
+
 
 def trigram_query(pattern: str) -> Query:
     """Which lower-cased trigrams every match of ``pattern`` contains.

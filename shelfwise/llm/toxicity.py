@@ -1,6 +1,6 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are vectors of seven-byte grams weighted by TF-IDF: parts of long words, and
+Texts are vectors of eight-byte grams weighted by TF-IDF: parts of long words, and
 the beginnings of words with the space in front, short words being whole. Labels choose the grams; the whole corpus
 gives their document frequencies. The examples' index keeps the postings of each
 gram in blocks with their largest weight, so that a search opens only the blocks
@@ -22,9 +22,9 @@ from shelfwise.llm.groups import stored
 from shelfwise.llm.textbytes import binary_column, flat, map_slices, record, slices
 
 EXAMPLES_PER_LABEL = 4000
-MOST_GRAMS, LEAST_EVIDENCE = 1000, 20.0  # chance alone gives 20 once in some 100,000 grams
+MOST_GRAMS, LEAST_EVIDENCE = 1000, 15.0  # chance alone gives 15 to one gram in 9,000; both chosen by cross-validation
 NEIGHBOURS, BLOCK = 15, 64
-GRAM_BYTES = 7
+GRAM_BYTES = 8
 
 #: ASCII letters and digits stay, everything else in ASCII separates words.
 PLAIN = np.array([b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint8)
@@ -145,16 +145,16 @@ def _telling_grams(sample: DataFrame, n: int, n_toxic: int) -> np.ndarray:
 def learn(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PER_LABEL) -> Examples:
     """Build the index from labelled documents.
 
-    ``labels`` has doc_id and toxic (0 or 1; other rows are ignored). At most
+    ``labels`` has doc_id and toxic (0 or 1; other rows are ignored); one toxic label outweighs others of its id. At most
     about ``per_label`` examples of each label are taken, by the hash of their ids, and
     each votes for as many labelled rows as it stands for. Document frequencies
     come from all of ``docs``. Without examples every score is 0.5.
     """
-    known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("long").alias("toxic")).dropDuplicates(["doc_id"])
+    known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("long").alias("toxic")).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     totals = {x["toxic"]: x["count"] for x in known.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, min(1.0, per_label / max(1, totals.get(1, 0)))).otherwise(min(1.0, per_label / max(1, totals.get(0, 0))))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    sample = stored(docs.select("doc_id", "text").join(chosen.hint("shuffle_hash"), "doc_id"), "examples")
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "examples")
     sizes = {x["toxic"]: x["count"] for x in sample.groupBy("toxic").count().collect()}
     n, n_toxic = sum(sizes.values()), sizes.get(1, 0)
     lookup = Lookup(_telling_grams(sample, n, n_toxic) if n else np.zeros(0, np.uint64))
