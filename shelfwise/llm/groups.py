@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.textbytes import small_batches
 from shelfwise.session import work_dir
 
 HOT_KEYS = 1000
@@ -16,6 +17,7 @@ HOT_KEYS = 1000
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder on shared storage and return it as read from there."""
+    small_batches(df.sparkSession)
     path = work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

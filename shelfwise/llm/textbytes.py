@@ -12,9 +12,19 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 SLICE_BYTES = 4 << 20
+BATCH_ROWS, BATCH_SETTING = 2000, "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let batches sent to Python hold fewer rows than the session's default, which is meant for numbers, not texts.
+
+    A setting of the caller's own is kept.
+    """
+    if spark.conf.get(BATCH_SETTING) == "10000":
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -27,6 +37,7 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()  # a worker lives on after its task, and so would the memory it no longer uses
 
 
 def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,4 +85,5 @@ def map_slices(df: DataFrame, each: Callable[[pa.RecordBatch], pa.RecordBatch],
         for batch in batches:
             yield from map(each, slices(batch, column))
 
+    small_batches(df.sparkSession)
     return df.mapInArrow(run, schema)

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from shelfwise.llm.textbytes import flat, gather, items
 
 CACHED_CUTTINGS = 250_000  # some 50 MB
-TOGETHER = 20_000  # cuttings encoded in one call
+TOGETHER = 2000  # cuttings encoded in one call, whose result takes several times their size
 
 OTHER, SPACE, MARK, WORD = range(4)
 KIND = np.array([SPACE if b in (10, 32) else WORD if chr(b).isalnum() and b < 128 else MARK if 32 < b < 127 else OTHER for b in range(256)], np.uint8)
@@ -63,8 +63,8 @@ class _Words:
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words end to end, and the number of each word's ids."""
-        texts = [b"\n".join(words[a : a + TOGETHER]).decode("latin-1").translate(self.letters) for a in range(0, len(words), TOGETHER)]
-        ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        texts = (b"\n".join(words[a : a + TOGETHER]).decode("latin-1").translate(self.letters) for a in range(0, len(words), TOGETHER))
+        ids = np.concatenate([np.array(self.tokenizer.encode_batch_fast([t], add_special_tokens=False)[0].ids, np.uint32) for t in texts])
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         if self.ends:
             sizes -= np.fromiter((w.startswith(b" ") for w in words), bool, len(words))
@@ -102,7 +102,8 @@ class Encoder:
             ids.append(found)
             lengths.append(sizes)
         if others:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast([x.decode("utf-8") for x in others], add_special_tokens=False)]
+            parts = (others[a : a + TOGETHER] for a in range(0, len(others), TOGETHER))
+            found = [e.ids for part in parts for e in self.tokenizer.encode_batch_fast([x.decode("utf-8") for x in part], add_special_tokens=False)]
             ids.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32))
             lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
         self.known.update(zip(words + others, range(len(self.known), len(self.known) + len(new)), strict=True))
