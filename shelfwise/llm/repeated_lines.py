@@ -9,11 +9,13 @@ unlike other filters they forget a line again when documents are deleted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,8 +48,8 @@ def line_keys(text: bytes, min_chars: int) -> list[bytes | None]:
     return out
 
 
-def _held(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(key, doc_id) once for each line of a document."""
+def _held(docs: DataFrame, min_chars: int, keep: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch) -> DataFrame:
+    """(key, doc_id) once for each line of a document, as far as ``keep`` keeps them."""
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys, owners = [], []
@@ -55,7 +57,7 @@ def _held(docs: DataFrame, min_chars: int) -> DataFrame:
             own = set(line_keys(text or b"", min_chars)) - {None}
             keys += own
             owners += [i] * len(own)
-        return record(key=pa.array(keys, pa.binary()), doc_id=batch.column("doc_id").take(pa.array(owners, pa.int64())))
+        return keep(record(key=pa.array(keys, pa.binary()), doc_id=batch.column("doc_id").take(pa.array(owners, pa.int64()))))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return map_slices(docs.select("doc_id", "text"), find, f"key binary, doc_id {id_type}")
@@ -66,10 +68,31 @@ def _shards_of(keys: list[bytes], shards: int) -> np.ndarray:
     return np.frombuffer(b"".join(k[12:] for k in keys), ">u4") % shards
 
 
-def _maybe_repeated(held: DataFrame, index: LineIndex) -> DataFrame:
-    """Those of the held lines that the filters know, with few others.
+class _Known:
+    """Keeps the lines that some filters know; each task loads the filters once."""
 
-    Filters go to the tasks in groups of bounded size, one pass over the keys for each group.
+    def __init__(self, sent: Broadcast, shards: int):
+        self.sent, self.shards, self.loaded = sent, shards, None
+
+    def __call__(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        if self.loaded is None:
+            self.loaded = {k: CuckooFilter.load(*f) for k, f in self.sent.value.items()}
+        keys = items(batch.column("key"))
+        if not keys:
+            return batch
+        shard, maybe = _shards_of(keys, self.shards), np.zeros(len(keys), bool)
+        for k in np.unique(shard).tolist():
+            if k in self.loaded:
+                at = np.flatnonzero(shard == k)
+                maybe[at] = self.loaded[k].has([keys[i] for i in at])
+        return batch.filter(pa.array(maybe))
+
+
+def _maybe_repeated(docs: DataFrame, index: LineIndex) -> DataFrame:
+    """Lines (key, doc_id) of the documents that the filters know, with few others.
+
+    Filters go to the tasks in groups of bounded size, one pass for each group; with several,
+    the passes are over the lines' keys and not over the texts.
     """
     groups, size = [[]], 0
     for x in index.filters.select("shard", (F.length("slots") + 64 * F.size("stash")).alias("n")).orderBy("shard").collect():  # one row for each filter
@@ -78,28 +101,13 @@ def _maybe_repeated(held: DataFrame, index: LineIndex) -> DataFrame:
             size = 0
         groups[-1].append(x["shard"])
         size += x["n"]
-    held = stored(held, "line-holdings") if len(groups) > 1 else held
-    out = held.where("false")
+    held = stored(_held(docs, index.min_chars), "line-holdings") if len(groups) > 1 else None
+    out = None
     for group in groups:
-        if not group:
-            continue
-        filters = {x["shard"]: (bytes(x["slots"]), [bytes(k) for k in x["stash"]]) for x in index.filters.where(F.col("shard").between(group[0], group[-1])).collect()}
-        sent = held.sparkSession.sparkContext.broadcast(filters)
-
-        def known(batches, sent=sent, shards=index.shards):
-            loaded = {k: CuckooFilter.load(*f) for k, f in sent.value.items()}
-            for batch in batches:
-                keys = items(batch.column("key"))
-                if not keys:
-                    continue
-                shard, maybe = _shards_of(keys, shards), np.zeros(len(keys), bool)
-                for k in np.unique(shard).tolist():
-                    if k in loaded:
-                        at = np.flatnonzero(shard == k)
-                        maybe[at] = loaded[k].has([keys[i] for i in at])
-                yield batch.filter(pa.array(maybe))
-
-        out = out.unionByName(held.mapInArrow(known, held.schema))
+        rows = index.filters.where(F.col("shard").between(group[0], group[-1])).collect() if group else []  # at most FILTER_BYTES
+        known = _Known(docs.sparkSession.sparkContext.broadcast({x["shard"]: (bytes(x["slots"]), [bytes(k) for k in x["stash"]]) for x in rows}), index.shards)
+        part = held.mapInArrow(lambda batches, known=known: map(known, batches), held.schema) if held else _held(docs, index.min_chars, known)
+        out = part if out is None else out.unionByName(part)
     return out
 
 
@@ -203,7 +211,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
     Null text counts as one empty line and comes back empty; documents stay even
     if no line does. Rows that repeat a doc_id count each and lose the same lines.
     """
-    maybe = stored(_maybe_repeated(_held(docs, index.min_chars), index), "line-candidates")
+    maybe = stored(_maybe_repeated(docs, index), "line-candidates")
     sizes = maybe.groupBy("key").agg(F.count("*").alias("n_held"))
     repeated = stored(sizes.join(index.counts.where(F.col("n_docs") >= index.min_docs), "key"), "repeated-lines")
     doomed = attach(maybe, repeated, "key", "n_held").where("doc_id <> last").groupBy("doc_id").agg(F.collect_set("key").alias("_doomed"))

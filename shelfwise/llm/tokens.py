@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import functools
 import itertools
-import json
 import os
 
 import numpy as np
@@ -43,10 +42,10 @@ LETTER = np.array([65 <= b <= 90 or 97 <= b <= 122 or b == 0xC3 or 0x80 <= b <=
 class _Words:
     """Encodes words of the letters above with the tokenizer's vocabulary and merges alone."""
 
-    def __init__(self, settings: dict):
+    def __init__(self, model):
         from tokenizers import Tokenizer, pre_tokenizers
 
-        self.ends = settings["model"].get("end_of_word_suffix") or ""
+        self.ends = model.end_of_word_suffix or ""
         # byte-level vocabularies write bytes as printable characters, those that are not as U+0100 and up
         shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
         rest = iter(range(256, 512))
@@ -54,8 +53,7 @@ class _Words:
         if self.ends:  # such a vocabulary has lower-case words without the space in front
             self.letters |= {b: self.letters[b + 32] for b in [*range(65, 91), *range(0x80, 0x9F)]} | {32: None}
         self.letters[10] = 10
-        plain = settings | {"normalizer": None, "pre_tokenizer": None, "added_tokens": []}
-        self.tokenizer = Tokenizer.from_str(json.dumps(plain))
+        self.tokenizer = Tokenizer(model)
         self.tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.width = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.tokenizer.get_vocab().items():
@@ -79,10 +77,9 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        settings = json.loads(content)
         self.tokenizer = Tokenizer.from_str(content)
-        self.words = _Words(settings)
-        self.special = [x["content"] for x in settings.get("added_tokens") or []]
+        self.words = _Words(self.tokenizer.model)
+        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
