@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.groups import stored
-from shelfwise.llm.textbytes import binary_column, flat, map_slices, record, slices
+from shelfwise.llm.textbytes import binary_column, flat, gather, map_slices, record, slices
 
 EXAMPLES_PER_LABEL = 4000
-MOST_GRAMS, LEAST_EVIDENCE = 1000, 15.0  # chance alone gives 15 to one gram in 9,000; both chosen by cross-validation
+LEAST_EVIDENCE = 15.0  # chance alone gives it to one gram in 9,000; chosen by cross-validation
 NEIGHBOURS, BLOCK = 15, 64
 GRAM_BYTES = 8
 
@@ -74,11 +74,13 @@ class Lookup:
 
 @dataclass
 class Examples:
-    """The index: ``weights[gram, example]`` in blocks of examples, and the largest weight of each gram in each block."""
+    """The inverted index: each gram's postings by example, where they begin in every block of examples, and their largest weight there."""
 
     lookup: Lookup
     idf: np.ndarray
-    weights: np.ndarray
+    example: np.ndarray
+    weight: np.ndarray
+    starts: np.ndarray
     most: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
@@ -88,17 +90,22 @@ class Examples:
 
     def nearest(self, grams: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of highest cosine, ties by place, opening blocks in the order of what they can hold."""
-        bounds = weights @ self.most[grams]
-        found, cosines = np.zeros(0, np.int64), np.zeros(0, np.float32)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(found) == k and bounds[block] < cosines[-1]:
-                break
-            at = slice(block * BLOCK, (block + 1) * BLOCK)
-            new = weights @ self.weights[grams, at]
-            found, cosines = np.append(found, np.arange(at.start, at.start + len(new))), np.append(cosines, new)
+        bounds = (weights @ self.most[grams]) * (1 + 1e-5)  # never below a cosine for rounding
+        order = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
+        found, cosines, opened, several = np.zeros(0, np.int64), np.zeros(0), 0, 2
+        while opened < len(order) and (len(found) < k or bounds[order[opened]] >= cosines[-1]):
+            blocks = order[opened : opened + several]
+            first = self.starts[grams[:, None], blocks]
+            lengths = self.starts[grams[:, None], blocks + 1] - first
+            at = gather(first.ravel(), lengths.ravel())
+            slot = self.example[at] % BLOCK + np.repeat(np.tile(np.arange(len(blocks)) * BLOCK, len(grams)), lengths.ravel())
+            sums = np.bincount(slot, self.weight[at] * np.repeat(weights, lengths.sum(axis=1)), len(blocks) * BLOCK)
+            some = np.flatnonzero(sums)
+            found, cosines = np.append(found, blocks[some // BLOCK] * BLOCK + some % BLOCK), np.append(cosines, sums[some])
             best = np.lexsort((found, -cosines))[:k]
             found, cosines = found[best], cosines[best]
-        return found[cosines > 0], cosines[cosines > 0]
+            opened, several = opened + several, several * 2
+        return found, cosines
 
     def score(self, grams: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """Toxic share of the votes, each example voting by its cosine and by how many labelled rows it stands for."""
@@ -109,6 +116,20 @@ class Examples:
         return float((votes @ self.toxic[found] + rest * self.base) / (votes.sum() + rest)) if len(found) else self.base, found, cosines
 
 
+def postings(vectors: list[tuple[np.ndarray, np.ndarray]], n_grams: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``example``, ``weight``, ``starts`` and ``most`` of the index over the examples' (grams, weights)."""
+    blocks = -(-len(vectors) // BLOCK)
+    example = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(g) for g, _ in vectors])
+    gram = np.concatenate([np.zeros(0, np.int64), *(g for g, _ in vectors)])
+    weight = np.concatenate([np.zeros(0, np.float32), *(w for _, w in vectors)])
+    order = np.lexsort((example, gram))
+    example, weight, cell = example[order], weight[order], gram[order] * (blocks + 1) + example[order] // BLOCK
+    starts = np.searchsorted(cell, np.arange(n_grams * (blocks + 1))).astype(np.int32).reshape(n_grams, blocks + 1)
+    most = np.zeros((n_grams, blocks + 1), np.float32)
+    np.maximum.at(most.reshape(-1), cell, weight)
+    return example, weight, starts, most[:, :blocks]
+
+
 def _vectors(lookup: Lookup, idf: np.ndarray, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """Grams and unit-length TF-IDF weights of each text."""
     row, gram, times = lookup.counts(texts)
@@ -119,7 +140,7 @@ def _vectors(lookup: Lookup, idf: np.ndarray, texts: pa.Array) -> list[tuple[np.
 
 
 def _telling_grams(sample: DataFrame, n: int, n_toxic: int) -> np.ndarray:
-    """Grams whose presence goes with the label by a log-likelihood ratio of at least ``LEAST_EVIDENCE``, the strongest ``MOST_GRAMS``."""
+    """Grams whose presence goes with the label by a log-likelihood ratio of at least ``LEAST_EVIDENCE``."""
 
     def distinct(batch: pa.RecordBatch) -> pa.RecordBatch:
         grams, rows = _grams(batch.column("text"))
@@ -138,8 +159,8 @@ def _telling_grams(sample: DataFrame, n: int, n_toxic: int) -> np.ndarray:
 
     h, t = F.col("h"), F.col("t")
     ratio = 2 * (part(t, h, n_toxic) + part(h - t, h, n - n_toxic) + part(n_toxic - t, n - h, n_toxic) + part(n - n_toxic - h + t, n - h, n - n_toxic))
-    best = counts.where("h >= 5").withColumn("ratio", ratio).where(F.col("ratio") >= LEAST_EVIDENCE).orderBy(F.desc("ratio"), "gram").limit(MOST_GRAMS)
-    return np.array([x["gram"] for x in best.select("gram").collect()], np.int64).view(np.uint64)
+    telling = counts.where("h >= 5").where(ratio >= LEAST_EVIDENCE).select("gram")
+    return np.array([x["gram"] for x in telling.collect()], np.int64).view(np.uint64)  # bounded by the examples' texts
 
 
 def learn(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PER_LABEL) -> Examples:
@@ -181,13 +202,10 @@ def learn(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PER_LABE
     blank = [votes[x["toxic"]] * np.array([1 - x["toxic"], x["toxic"]]) for x in rows if not x["grams"]]
     blank = sum(blank, np.array([0.5, 0.5]))
     rows = [x for x in rows if x["grams"]]
-    weights = np.zeros((len(lookup.grams), -(-len(rows) // BLOCK) * BLOCK), np.float32)
-    for i, x in enumerate(rows):
-        weights[np.frombuffer(x["grams"], np.int64), i] = np.frombuffer(x["weights"], np.float32)
-    toxic = np.zeros(weights.shape[1])
-    toxic[: len(rows)] = [x["toxic"] for x in rows]
-    most = weights.reshape(len(weights), -1, BLOCK).max(axis=2) if weights.size else np.zeros((len(weights), 0), np.float32)
-    return Examples(lookup, idf, weights, most, np.array([x["doc_id"] for x in rows]), toxic, np.where(toxic == 1, votes[1], votes[0]), float(blank[1] / blank.sum()), min((v for v in votes.values() if v), default=1.0))
+    toxic = np.array([x["toxic"] for x in rows], np.float64)
+    index = postings([(np.frombuffer(x["grams"], np.int64), np.frombuffer(x["weights"], np.float32)) for x in rows], len(lookup.grams))
+    base_votes = min((v for v in votes.values() if v), default=1.0)
+    return Examples(lookup, idf, *index, np.array([x["doc_id"] for x in rows]), toxic, np.where(toxic == 1, votes[1], votes[0]), float(blank[1] / blank.sum()), base_votes)
 
 
 def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
@@ -196,7 +214,7 @@ def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
     Texts without any known gram, null and empty ones included, get the toxic share
     of labelled texts like them. Each row is scored by its own text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(examples)  # at most MOST_GRAMS weights for each of the examples
+    shared = docs.sparkSession.sparkContext.broadcast(examples)  # grams and postings of a bounded number of examples
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:

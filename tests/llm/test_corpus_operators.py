@@ -168,14 +168,15 @@ def test_toxicity_is_learned_and_held_out(spark, none):
 
 def test_block_search_finds_the_nearest_examples():
     rng = np.random.default_rng(1)
-    weights = (rng.random((40, 640)) * (rng.random((40, 640)) < 0.1)).astype(np.float32)
-    most = weights.reshape(40, -1, toxicity.BLOCK).max(axis=2)
-    index = toxicity.Examples(None, None, weights, most, None, None, None, 0.5, 1.0)
+    weights = (rng.random((40, 630)) * (rng.random((40, 630)) < 0.1)).astype(np.float32)
+    vectors = [(np.flatnonzero(w), w[w > 0]) for w in weights.T]
+    index = toxicity.Examples(None, None, *toxicity.postings(vectors, 40), None, None, None, 0.5, 1.0)
     for _ in range(50):
         grams = rng.choice(40, 5, replace=False)
         query = rng.random(5).astype(np.float32)
-        _, cosines = index.nearest(grams, query)
+        found, cosines = index.nearest(grams, query)
         assert np.allclose(cosines, np.sort(query @ weights[grams])[::-1][: toxicity.NEIGHBOURS], atol=1e-5)
+        assert np.allclose(cosines, query @ weights[grams][:, found], atol=1e-5)
 
 
 def test_secrets_equal_a_full_scan(spark):
