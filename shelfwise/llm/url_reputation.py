@@ -22,6 +22,33 @@ WEIGHTS = (1.0, 1000.0)  # bounds of a prior's weight, in outcomes
 #: (verdict, host, path): fits the host and its subdomains where the path starts so; the longest fitting rule wins.
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 
+#: Public suffixes of two labels, under which anyone may register a name. Pass a full list for a crawl of the whole web.
+PUBLIC_SUFFIXES = (
+    "ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "org.nz", "co.za", "co.jp", "ne.jp", "or.jp", "co.kr", "or.kr",
+    "com.cn", "net.cn", "org.cn", "com.tw", "com.hk", "com.sg", "com.my", "co.id", "co.th", "com.vn", "com.ph", "co.in", "net.in", "org.in",
+    "com.br", "net.br", "org.br", "com.ar", "com.mx", "com.co", "com.pe", "com.tr", "com.ua", "com.pl", "co.il", "org.il", "com.eg", "com.sa", "co.ke", "com.ng",
+)
+
+
+def domain_of(host: Column, public_suffixes: Sequence[str] = PUBLIC_SUFFIXES) -> tuple[Column, Column]:
+    """Registered domain and public suffix of a host, port and user name left out.
+
+    The suffix is the longest of ``public_suffixes`` that ends the host, else its last label; the domain has one label
+    more. A host that is a suffix itself, or an IP address, is its own domain; an address is its own suffix too.
+    """
+    name = F.regexp_replace(host, r"^.*@|:[0-9]*$|\.$", "")
+    suffix = F.substring_index(name, ".", -1)
+    domain = F.substring_index(name, ".", -2)
+    by_labels: dict[int, list[str]] = {}
+    for known in public_suffixes:
+        by_labels.setdefault(known.count(".") + 1, []).append(known)
+    for n in sorted(by_labels):
+        fits = F.substring_index(name, ".", -n).isin(by_labels[n])
+        suffix = F.when(fits, F.substring_index(name, ".", -n)).otherwise(suffix)
+        domain = F.when(fits, F.substring_index(name, ".", -n - 1)).otherwise(domain)
+    address = name.rlike(r"^([0-9]+\.){3}[0-9]+$|^\[")
+    return F.when(address, name).otherwise(domain), F.when(address, name).otherwise(suffix)
+
 
 def split_url(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path; both empty for null and for text without ``://``."""
@@ -55,28 +82,29 @@ def _shrunk(rates: DataFrame) -> DataFrame:
     return stored(rates.withColumns({"rate": (F.col("n_bad") + weight * p) / (n + weight), "seen": n + weight}).drop("mean"), "reputation")
 
 
-def host_reputation(hosts: DataFrame, z: float = 1.64) -> DataFrame:
+def host_reputation(hosts: DataFrame, z: float = 1.64, public_suffixes: Sequence[str] = PUBLIC_SUFFIXES) -> DataFrame:
     """Shrunken rates of bad pages for every host.
 
-    ``hosts`` has one row per host with ``n_labelled`` and ``n_bad``. The last
-    label of a host is its suffix, the last two are its registered domain. Returns
-    all columns given, with bad_rate (posterior mean) and bad_at_least (``z``
-    standard deviations below it). Hosts without outcomes get their domain's rate.
+    ``hosts`` has one row per host with ``n_labelled`` and ``n_bad``; see
+    :func:`domain_of` for its registered domain and suffix. Returns all columns
+    given, with bad_rate (posterior mean) and bad_at_least (``z`` standard deviations below it). Hosts without outcomes get their domain's rate;
+    where the whole domain has none, bad_at_least is 0, so nobody is judged by a suffix alone.
     """
     sums = F.sum("n_labelled").alias("n_labelled"), F.sum("n_bad").alias("n_bad"), F.count("*").alias("n_below")
-    hosts = stored(hosts.withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}), "hosts")
+    domain, suffix = domain_of(F.col("host"), public_suffixes)
+    hosts = stored(hosts.withColumns({"domain": domain, "suffix": suffix}), "hosts")
     domains = stored(hosts.groupBy("domain", "suffix").agg(*sums), "domains")
     suffixes = stored(domains.groupBy("suffix").agg(*sums), "suffixes")
     total = suffixes.agg(F.sum("n_labelled").alias("n"), F.sum("n_bad").alias("bad")).first()
-    parent = lambda rates, key: rates.select(key, F.col("rate").alias("mean"), F.col("n_below").alias("n_same"))
+    parent = lambda rates, key: rates.select(key, F.col("rate").alias("mean"), F.col("n_below").alias("n_same"), (F.col("n_labelled") > 0).alias("known"))
     suffixes = _shrunk(suffixes.withColumn("mean", F.lit(((total["bad"] or 0) + 1) / ((total["n"] or 0) + 2))))
-    domains = _shrunk(attach(domains, parent(suffixes, "suffix"), "suffix", "n_same").drop("n_same"))
+    domains = _shrunk(attach(domains, parent(suffixes, "suffix"), "suffix", "n_same").drop("n_same", "known"))
     out = _shrunk(attach(hosts, parent(domains, "domain"), "domain", "n_same").drop("n_same"))
     deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("seen") + 1))
-    return out.withColumns({"bad_rate": F.col("rate"), "bad_at_least": F.greatest(F.lit(0.0), F.col("rate") - z * deviation)}).drop("rate", "seen", "domain", "suffix")
+    return out.withColumns({"bad_rate": F.col("rate"), "bad_at_least": F.when(F.col("known"), F.greatest(F.lit(0.0), F.col("rate") - z * deviation)).otherwise(0.0)}).drop("rate", "seen", "known", "domain", "suffix")
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, most_bad: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, most_bad: float = 0.5, public_suffixes: Sequence[str] = PUBLIC_SUFFIXES) -> DataFrame:
     """Allow or block every page by its url.
 
     A fitting rule decides; otherwise a page is blocked when its host's rate of
@@ -90,7 +118,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str,
     known = parsed.select("page_id", "host").join(outcomes.where("bad is not null").select("page_id", "bad"), "page_id")
     labelled = known.groupBy("host").agg(F.count("*").alias("n_labelled"), F.sum(F.col("bad").cast("long")).alias("n_bad"))
     hosts = parsed.groupBy("host").agg(F.count("*").alias("n_pages")).join(labelled, "host", "left").fillna(0, ["n_labelled", "n_bad"])
-    judged = attach(parsed, host_reputation(hosts), "host", "n_pages")
+    judged = attach(parsed, host_reputation(hosts, public_suffixes=public_suffixes), "host", "n_pages")
     rule, says = matching_rule(rules, F.col("host"), F.col("path"))
     verdict = F.coalesce(says, F.when(F.col("bad_at_least") > most_bad, "block").otherwise("allow"))
     return judged.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"), "bad_rate")
