@@ -3,7 +3,7 @@
 Documents are dealt at random into blocks. Where a document goes depends on its
 length only, so a block is evolved as a table of lengths: a packing is a list of
 sequences, each a tuple of lengths. Several islands evolve each block from
-different starts; between epochs every island receives the best packing of each
+different starts, by best fit and by filling one sequence at a time; between epochs every island receives the best packing of each
 other one. Packings and length tables are bounded by the block, not the corpus.
 """
 
@@ -80,6 +80,45 @@ def best_fit(lengths: list[int], capacity: int, into: Packing = ()) -> Packing:
     return [tuple(b) for b in bins]
 
 
+def fullest_fit(lengths: list[int], capacity: int, rng: random.Random) -> Packing:
+    """Fill one sequence after another: the longest length left, then the one or two others that leave the least room, and so on.
+
+    Best fit looks at one length at a time and misses lengths that fill a sequence
+    only together. Which of several equally good fillings is taken is left to chance.
+    """
+    left = Counter(lengths)
+    have = sum(1 << x for x in left)  # bit x is set while length x is left
+    out = []
+
+    def take(x: int) -> int:
+        nonlocal have
+        left[x] -= 1
+        if not left[x]:
+            have ^= 1 << x
+        return x
+
+    while have:
+        b = [take(have.bit_length() - 1)]
+        room = capacity - b[0]
+        while fits := have & ((1 << (room + 1)) - 1):
+            longest = fits.bit_length() - 1
+            best, pair = longest, (longest,)
+            kinds = [x for x in range(longest, 0, -1) if fits >> x & 1] if best < room else []
+            from_ = rng.randrange(len(kinds)) if kinds else 0
+            for x in kinds[from_:] + kinds[:from_]:
+                rest = fits & ((1 << (room - x + 1)) - 1)
+                if left[x] == 1:
+                    rest &= ~(1 << x)
+                if rest and x + rest.bit_length() - 1 > best:
+                    best, pair = x + rest.bit_length() - 1, (x, rest.bit_length() - 1)
+                    if best == room:
+                        break
+            b += [take(x) for x in pair]
+            room -= best
+        out.append(tuple(b))
+    return out
+
+
 def crossover(ours: Packing, theirs: Packing, capacity: int, rng: random.Random) -> Packing:
     """Take over whole full sequences of the other parent and repair what they double.
 
@@ -112,7 +151,9 @@ def evolve(sizes: list[tuple[int, int]], capacity: int, arrivals: list[Packing],
     rng = random.Random(seed)
     lengths = [x for x, n in sorted(sizes, reverse=True) for _ in range(n)]
     least = -(-sum(lengths) // capacity)
-    population = arrivals or [best_fit(lengths, capacity)]
+    population = list(arrivals) or [best_fit(lengths, capacity)]
+    if len(min(population, key=_cost)) > least:
+        population.append(fullest_fit(lengths, capacity, rng))
     while len(population) < 4 and len(min(population, key=_cost)) > least:
         # a nearly sorted start: the same rule meets the lengths in another order
         population.append(best_fit(sorted(lengths, key=lambda x: -x * rng.uniform(0.8, 1)), capacity))

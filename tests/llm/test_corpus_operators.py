@@ -124,6 +124,22 @@ def test_crossover_keeps_every_length_and_takes_full_sequences():
     assert all(sum(s) <= 100 for s in child)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_search_beats_best_fit_where_lengths_fill_only_together(seed):
+    rng = random.Random(seed)
+    lengths = []
+    for _ in range(200):  # three lengths each that fill a sequence, so 200 sequences are enough
+        a = rng.randint(780, 1000)
+        b = rng.randint((2048 - a) * 2 // 5, (2048 - a) // 2)
+        lengths += [a, b, 2048 - a - b]
+    plain = packing.best_fit(sorted(lengths, reverse=True), 2048)
+    sizes = list(collections.Counter(lengths).items())
+    elites = [packing.evolve(sizes, 2048, [], island) for island in range(3)]
+    found = packing.evolve(sizes, 2048, elites, 9)
+    assert sorted(x for s in found for x in s) == sorted(lengths) and all(sum(s) <= 2048 for s in found)
+    assert len(plain) >= 214 and len(found) <= 208
+
+
 def test_exact_duplicates(docs, none, texts):
     normal = {i: re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for i, t in texts}
     groups = collections.defaultdict(list)
