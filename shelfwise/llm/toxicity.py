@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.groups import stored
-from shelfwise.llm.textbytes import binary_column, flat, gather, map_slices, record, slices
+from shelfwise.llm.textbytes import binary_column, flat, map_slices, record, slices
 
 EXAMPLES_PER_LABEL = 4000
 LEAST_EVIDENCE = 15.0  # chance alone gives it to one gram in 9,000; chosen by cross-validation
@@ -74,13 +74,16 @@ class Lookup:
 
 @dataclass
 class Examples:
-    """The inverted index: each gram's postings by example, where they begin in every block of examples, and their largest weight there."""
+    """The inverted index: each gram's postings in blocks of examples, and its largest weight in every block.
+
+    ``place[gram, block]`` is the row of ``postings`` with the gram's weights in the
+    block's examples; row 0 is empty and stands for all blocks without the gram.
+    """
 
     lookup: Lookup
     idf: np.ndarray
-    example: np.ndarray
-    weight: np.ndarray
-    starts: np.ndarray
+    postings: np.ndarray
+    place: np.ndarray
     most: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
@@ -92,14 +95,10 @@ class Examples:
         """The ``k`` examples of highest cosine, ties by place, opening blocks in the order of what they can hold."""
         bounds = (weights @ self.most[grams]) * (1 + 1e-5)  # never below a cosine for rounding
         order = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        found, cosines, opened, several = np.zeros(0, np.int64), np.zeros(0), 0, 2
+        found, cosines, opened, several = np.zeros(0, np.int64), np.zeros(0, np.float32), 0, 2
         while opened < len(order) and (len(found) < k or bounds[order[opened]] >= cosines[-1]):
             blocks = order[opened : opened + several]
-            first = self.starts[grams[:, None], blocks]
-            lengths = self.starts[grams[:, None], blocks + 1] - first
-            at = gather(first.ravel(), lengths.ravel())
-            slot = self.example[at] % BLOCK + np.repeat(np.tile(np.arange(len(blocks)) * BLOCK, len(grams)), lengths.ravel())
-            sums = np.bincount(slot, self.weight[at] * np.repeat(weights, lengths.sum(axis=1)), len(blocks) * BLOCK)
+            sums = weights @ self.postings[self.place[grams[:, None], blocks]].reshape(len(grams), -1)
             some = np.flatnonzero(sums)
             found, cosines = np.append(found, blocks[some // BLOCK] * BLOCK + some % BLOCK), np.append(cosines, sums[some])
             best = np.lexsort((found, -cosines))[:k]
@@ -116,18 +115,18 @@ class Examples:
         return float((votes @ self.toxic[found] + rest * self.base) / (votes.sum() + rest)) if len(found) else self.base, found, cosines
 
 
-def postings(vectors: list[tuple[np.ndarray, np.ndarray]], n_grams: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``example``, ``weight``, ``starts`` and ``most`` of the index over the examples' (grams, weights)."""
+def index(vectors: list[tuple[np.ndarray, np.ndarray]], n_grams: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``postings``, ``place`` and ``most`` of the index over the examples' (grams, weights)."""
     blocks = -(-len(vectors) // BLOCK)
-    example = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(g) for g, _ in vectors])
+    example = np.repeat(np.arange(len(vectors)), [len(g) for g, _ in vectors])
     gram = np.concatenate([np.zeros(0, np.int64), *(g for g, _ in vectors)])
-    weight = np.concatenate([np.zeros(0, np.float32), *(w for _, w in vectors)])
-    order = np.lexsort((example, gram))
-    example, weight, cell = example[order], weight[order], gram[order] * (blocks + 1) + example[order] // BLOCK
-    starts = np.searchsorted(cell, np.arange(n_grams * (blocks + 1))).astype(np.int32).reshape(n_grams, blocks + 1)
-    most = np.zeros((n_grams, blocks + 1), np.float32)
-    np.maximum.at(most.reshape(-1), cell, weight)
-    return example, weight, starts, most[:, :blocks]
+    held, row = np.unique(gram * blocks + example // BLOCK, return_inverse=True)
+    postings = np.zeros((len(held) + 1, BLOCK), np.float32)
+    postings[row + 1, example % BLOCK] = np.concatenate([np.zeros(0, np.float32), *(w for _, w in vectors)])
+    place = np.zeros(n_grams * blocks, np.int32)
+    place[held] = np.arange(1, len(held) + 1)
+    place = place.reshape(n_grams, blocks)
+    return postings, place, postings.max(axis=1)[place]
 
 
 def _vectors(lookup: Lookup, idf: np.ndarray, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -203,9 +202,9 @@ def learn(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PER_LABE
     blank = sum(blank, np.array([0.5, 0.5]))
     rows = [x for x in rows if x["grams"]]
     toxic = np.array([x["toxic"] for x in rows], np.float64)
-    index = postings([(np.frombuffer(x["grams"], np.int64), np.frombuffer(x["weights"], np.float32)) for x in rows], len(lookup.grams))
+    inverted = index([(np.frombuffer(x["grams"], np.int64), np.frombuffer(x["weights"], np.float32)) for x in rows], len(lookup.grams))
     base_votes = min((v for v in votes.values() if v), default=1.0)
-    return Examples(lookup, idf, *index, np.array([x["doc_id"] for x in rows]), toxic, np.where(toxic == 1, votes[1], votes[0]), float(blank[1] / blank.sum()), base_votes)
+    return Examples(lookup, idf, *inverted, np.array([x["doc_id"] for x in rows]), toxic, np.where(toxic == 1, votes[1], votes[0]), float(blank[1] / blank.sum()), base_votes)
 
 
 def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:

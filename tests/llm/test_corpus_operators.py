@@ -186,7 +186,7 @@ def test_block_search_finds_the_nearest_examples():
     rng = np.random.default_rng(1)
     weights = (rng.random((40, 630)) * (rng.random((40, 630)) < 0.1)).astype(np.float32)
     vectors = [(np.flatnonzero(w), w[w > 0]) for w in weights.T]
-    index = toxicity.Examples(None, None, *toxicity.postings(vectors, 40), None, None, None, 0.5, 1.0)
+    index = toxicity.Examples(None, None, *toxicity.index(vectors, 40), None, None, None, 0.5, 1.0)
     for _ in range(50):
         grams = rng.choice(40, 5, replace=False)
         query = rng.random(5).astype(np.float32)
