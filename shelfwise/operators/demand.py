@@ -203,13 +203,12 @@ ORDER BY r.medicine_id, r.sale_date
 def sales_velocity_all_skus(sales: DataFrame, med: DataFrame, window: int = 7) -> DataFrame:
     """Daily units and rolling selling-day mean for every catalogued SKU.
 
-    The catalog join runs on daily sums before the window; when it is a
-    shuffle join its output is already partitioned by SKU, and the window reuses
-    that partitioning.
+    Names are joined after the window: its rows are sorted by SKU already, so
+    the daily sums are sorted once, as three numbers each, without their names.
     """
-    daily = _daily_qty(sales).join(med.select("medicine_id", "name"), "medicine_id")
-    rolled = _with_rolling_mean(daily, window)
-    return rolled.select("medicine_id", "name", "sale_date", "day_qty", "rolling_7d_avg")
+    rolled = _with_rolling_mean(_daily_qty(sales), window)
+    named = rolled.join(med.select("medicine_id", "name"), "medicine_id")
+    return named.select("medicine_id", "name", "sale_date", "day_qty", "rolling_7d_avg")
 
 
 SALES_VELOCITY_ALL_SKUS_SQL = (

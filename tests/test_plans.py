@@ -89,3 +89,16 @@ def test_stored_sales_are_pruned_by_date(spark, scratch):
     plan = _plan(report)
     assert "PartitionFilters: [isnotnull(sale_date" in plan and "(sale_date" in plan.split("PartitionFilters: ")[1]
     assert sorted(tuple(r)[3:] for r in report.collect()) == [(3, 1), (4, 1)]
+
+
+@pytest.fixture
+def shuffle_joins(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_velocity_sorts_daily_sums_once_and_without_names(spark, root, shuffle_joins):
+    plan = _plan(jobs.sales_velocity_all_skus(spark, root))
+    assert plan.count("Sort [") == 2, "one sort for the daily sums, one for the catalog"
