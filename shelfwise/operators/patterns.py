@@ -165,16 +165,21 @@ def demand_shifts(sales: DataFrame, as_of=None, days: int = 730, least: float =
     """
     clock = Clock.of(as_of)
     sold = selling_days(sales, clock.minus(days - 1), clock.day).withColumn("day", F.datediff("sale_date", F.lit(clock.minus(days))).cast("long"))
-    sku = Window.partitionBy("medicine_id")
-    square = F.col("units").cast("decimal(19,0)") * F.col("units")
+    in_order = Window.partitionBy("medicine_id").orderBy("day")
+    # both sums in one order, and one group per SKU, so the days are sorted once
     sums = sold.select(
-        "medicine_id", "day", "units", F.sum("units").over(sku.orderBy("day").rowsBetween(*UNTIL_NOW)).alias("so_far"),
-        F.sum("units").over(sku).alias("total"), F.sum(square).over(sku).alias("squares"),
+        "medicine_id", "day", "units", F.sum("units").over(in_order.rowsBetween(*UNTIL_NOW)).alias("so_far"),
+        F.sum("units").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
     )
-    place = lambda day, units: F.struct(F.abs(units * F.lit(days) - day * F.col("total")).alias("drift"), (-day).alias("back"), units.alias("before"))
-    ends = F.array(place(F.col("day"), F.col("so_far")), place(F.col("day") - 1, F.col("so_far") - F.col("units")))
-    best = sums.select("medicine_id", "total", "squares", F.explode(ends).alias("p")).where(f"p.back between {1 - days} and -1")
-    best = best.groupBy("medicine_id", "total", "squares").agg(F.max("p").alias("p")).select("medicine_id", "total", "squares", "p.*", (-F.col("p.back")).alias("day"))
+
+    def place(day: Column, units: Column) -> Column:
+        drift = F.abs(units * F.lit(days) - day * F.col("total"))
+        return F.when(day.between(1, days - 1), F.struct(drift.alias("drift"), (-day).alias("back"), units.alias("before")))
+
+    ends = F.greatest(place(F.col("day"), F.col("so_far")), place(F.col("day") - 1, F.col("so_far") - F.col("units")))
+    square = F.col("units").cast("decimal(19,0)") * F.col("units")
+    best = sums.groupBy("medicine_id").agg(F.max(ends).alias("p"), F.max("total").alias("total"), F.sum(square).alias("squares"))
+    best = best.select("medicine_id", "total", "squares", "p.*", (-F.col("p.back")).alias("day"))
     total = F.col("total").cast("decimal(19,0)")
     spread = (F.col("squares").cast("decimal(34,0)") * F.lit(days) - total * total).cast("double")  # days * days * variance
     strength = F.when(spread > 0, F.col("drift") / (F.sqrt(spread) * F.sqrt(F.lit(float(days)))))

@@ -102,3 +102,7 @@ def shuffle_joins(spark):
 def test_velocity_sorts_daily_sums_once_and_without_names(spark, root, shuffle_joins):
     plan = _plan(jobs.sales_velocity_all_skus(spark, root))
     assert plan.count("Sort [") == 2, "one sort for the daily sums, one for the catalog"
+
+
+def test_demand_shifts_sort_the_selling_days_once(spark, root):
+    assert _plan(jobs.demand_shifts(spark, root)).count("Sort [") == 1
