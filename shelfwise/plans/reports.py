@@ -56,11 +56,11 @@ _SALES_REPORTS = {"B1_top_fast_movers_90d", "B2_sales_velocity", "B3_sales_spike
 def shared_rollup(spark: SparkSession, sales: DataFrame, folder: str | None = None) -> DataFrame:
     """The sales rollup, written once for all reports of a run and read back.
 
-    Each output file is sorted by sale_date, so the 90-day reports skip row
-    groups outside their window without an extra shuffle.
+    Rows are written as they are summed: sorting them first would hold each
+    task's rows twice, in the sums and in the sort.
     """
     path = folder or f"{work_dir(spark, 'sales-rollup')}/rollup.parquet"
-    demand.sales_rollup(sales).sortWithinPartitions("sale_date").write.mode("overwrite").parquet(path)
+    demand.sales_rollup(sales).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -162,3 +162,12 @@ def test_appends_add_rows_to_the_stored_layout(spark, scratch):
     assert stored.columns == schemas.SALES_TRANSACTIONS.fieldNames()
     assert sorted(tuple(r) for r in stored.collect()) == sorted(tuple(r) for r in batch.unionByName(batch).collect())
     assert os.path.isdir(os.path.join(scratch, "sales_transactions.parquet", "sale_date=2026-01-05"))
+
+
+def test_the_shared_rollup_is_written_as_it_is_summed(spark, scratch, monkeypatch):
+    log = sales(spark, [(1, 2, "2026-01-05"), (1, 3, "2026-01-05"), (2, 4, "2025-06-01")])
+    asked = []
+    for name in ("sort", "orderBy", "sortWithinPartitions"):
+        monkeypatch.setattr(type(log), name, lambda df, *columns, **_: asked.append(columns) or df)
+    rollup = reports.shared_rollup(spark, log, f"{scratch}/rollup")
+    assert not asked and sorted((r["medicine_id"], r["quantity_sold"], r["n_rows"]) for r in rollup.collect()) == [(1, 5, 2), (2, 4, 1)]
