@@ -15,7 +15,7 @@ from shelfwise.functions import rule_list, season_col, utc_date
 from shelfwise.operators.integrity import TABLE_RULES
 from shelfwise.operators.prepare import normalize_catalog
 from shelfwise.schemas import CHILD_TABLES, PRIMARY_KEYS, SALES_TRANSACTIONS, STORED_TABLES
-from shelfwise.session import ensure_checkpoint_root
+from shelfwise.session import ensure_checkpoint_root, work_dir
 from shelfwise.sources.swap import add_folders, exists, folders
 from shelfwise.sources.tables import read_table, table_path, write_tables
 
@@ -72,24 +72,35 @@ def merge_catalog(spark: SparkSession, raw: DataFrame, med: DataFrame, root: str
     return read_table(spark, root, "medicines")
 
 
-def _ruled(table: DataFrame, name: str, catalog: DataFrame | None) -> DataFrame:
-    """Distinct rows with their number of copies, whether the season was corrected, and the rules they break."""
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back; Spark then knows its size and sends a small table to every task."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _ruled(table: DataFrame, name: str, catalog: DataFrame | None, folder: str) -> DataFrame:
+    """Distinct rows with their number of copies, whether the season was corrected, and the rules they break.
+
+    Only the distinct rows are shuffled and stored whole. Repeated keys and unknown SKUs
+    are found on the ids alone, and are few as a rule, so the rows stay where they are to meet them.
+    """
     columns, key = STORED_TABLES[name].fieldNames(), PRIMARY_KEYS[name]
-    table = table.select(columns).withColumn("_corrected", F.lit(0))
+    table, season = table.select(columns).withColumn("_corrected", F.lit(0)), season_col("sale_date")
+    if name == "sales_transactions":  # the season follows from the date
+        table = table.withColumn("_corrected", (~season.eqNullSafe(F.col("season"))).cast("int")).drop("season")
+    copies = table.groupBy([c for c in table.columns if c != "_corrected"])
+    rows = _stored(copies.agg(F.count("*").alias("_copies"), F.min("_corrected").alias("_corrected")), f"{folder}/{name}")
     if name == "sales_transactions":
-        season = season_col("sale_date")
-        table = table.withColumn("_corrected", (~season.eqNullSafe(F.col("season"))).cast("int")).withColumn("season", season)
-    rows = table.groupBy(columns).agg(F.count("*").alias("_copies"), F.min("_corrected").alias("_corrected")).checkpoint()
-    doubled = rows.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_n")).where("_n > 1")
-    rows = rows.join(doubled, F.col(key) == F.col("_key"), "left")
+        rows = rows.withColumn("season", season)
+    doubled = rows.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_n")).where("_n > 1 and _key is not null")
+    ids = rows.select("medicine_id").where("medicine_id is not null").distinct()
+    rows = rows.join(_stored(doubled, f"{folder}/{name}_repeated"), F.col(key) == F.col("_key"), "left")
     rules = TABLE_RULES[name]() | {f"{key}_repeated": F.col("_n").isNotNull()}
     if catalog is not None:
-        ids = catalog.select("medicine_id")
-        rows = rows.join(ids, "medicine_id", "left_semi").withColumn("_known", F.lit(True)).unionByName(
-            rows.join(ids, "medicine_id", "left_anti").withColumn("_known", F.lit(False))
-        )
-        rules["unknown_medicine"] = F.col("medicine_id").isNotNull() & ~F.col("_known")
-    return rows.withColumn("rules", rule_list(rules)).select(*columns, "_copies", "_corrected", "rules").checkpoint()
+        unknown = ids.join(catalog.select("medicine_id"), "medicine_id", "left_anti").withColumn("_unknown", F.lit(True))
+        rows = rows.join(_stored(unknown, f"{folder}/{name}_unknown"), "medicine_id", "left")
+        rules["unknown_medicine"] = F.col("_unknown").isNotNull()
+    return rows.select(*columns, "_copies", "_corrected", rule_list(rules).alias("rules"))
 
 
 def repair_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
@@ -104,11 +115,11 @@ def repair_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str)
     for name in STORED_TABLES:
         if exists(spark, table_path(root, name)):
             raise ValueError(f"root {root!r} already holds the table {name!r}; choose a new root")
-    ensure_checkpoint_root(spark)
+    folder = work_dir(spark, "repair")
     good = F.size("rules") == 0
-    ruled = {"medicines": _ruled(tables["medicines"], "medicines", None)}
+    ruled = {"medicines": _ruled(tables["medicines"], "medicines", None, folder)}
     catalog = ruled["medicines"].where(good)
-    ruled |= {name: _ruled(tables[name], name, catalog) for name in CHILD_TABLES}
+    ruled |= {name: _ruled(tables[name], name, catalog, folder) for name in CHILD_TABLES}
     out, counts = {}, None
     for name, rows in ruled.items():
         columns = STORED_TABLES[name].fieldNames()

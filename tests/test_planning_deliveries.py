@@ -8,12 +8,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise import jobs, schemas
 from shelfwise.operators import planning
 from shelfwise.plans import deliveries, load
+from shelfwise.session import ensure_checkpoint_root
 from shelfwise.sources import read_table, read_tables, swap
 import builders as b
 
@@ -124,6 +127,20 @@ def test_repaired_tables_pass_the_reload_and_need_no_further_repair(spark, scrat
     assert all(r["written"] for r in load.reload_tables(spark, repaired, f"{scratch}/loaded").collect())
 
 
+def test_repair_stores_sales_once_besides_the_repaired_table(spark, scratch):
+    at = b.TS("2026-01-05 10:00:00")
+    tables = {
+        "medicines": b.medicines(spark, [(1, "a", 1.0, False)]), "inventory": b.inventory(spark, []), "supplier_offers": b.offers(spark, []),
+        "sales_transactions": spark.range(50_000).selectExpr("id AS transaction_id", "1L AS medicine_id", "2L AS quantity_sold").select(
+            "*", F.lit(b.D("2026-01-05")).alias("sale_date"), F.lit("Winter").alias("season"), F.lit(at).alias("recorded_at")),
+    }
+    kept = Path(ensure_checkpoint_root(spark).removeprefix("file:"))
+    size = lambda folder: sum(p.stat().st_size for p in folder.rglob("*") if p.is_file())
+    before = size(kept)
+    deliveries.repair_tables(spark, tables, f"{scratch}/repaired").collect()
+    assert size(kept) - before < 2 * size(Path(scratch))
+
+
 def test_delivery_months_do_not_follow_the_session_time_zone(spark, scratch):
     at = dt.datetime(2026, 1, 1, 2, tzinfo=dt.timezone.utc)
     sales = spark.createDataFrame([(1, 1, 1, at.date(), "Winter", at)], schemas.SALES_TRANSACTIONS)
